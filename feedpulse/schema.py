@@ -67,3 +67,18 @@ FORBIDDEN_LITERAL = '{"message":"Forbidden","error":403}'
 
 # Default length of a metric window, in seconds.
 DEFAULT_WINDOW_SECONDS = 500
+
+# The persisted first-copy posts table shared by the streaming jobs.
+POSTS_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ingest_ts", T.TimestampType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("over_18", T.BooleanType()),
+    T.StructField("is_original_content", T.BooleanType()),
+    T.StructField("author", T.StringType()),
+    T.StructField("domain", T.StringType()),
+    T.StructField("created_utc", T.DoubleType()),
+    T.StructField("subreddit_subscribers", T.LongType()),
+])
