@@ -58,9 +58,10 @@ SIX_HOURS = 6 * 3600
 DEFAULT_TOPIC = "posts.raw"
 
 # Arrival-time range repaired by the backfill entry point when none is given:
-# the first day of the feed span.
+# the first day of the feed span, widened to whole 500-second windows
+# (a day is not a whole number of windows).
 BACKFILL_START = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
-BACKFILL_END = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+BACKFILL_END = BACKFILL_START + dt.timedelta(seconds=173 * DEFAULT_WINDOW_SECONDS)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
