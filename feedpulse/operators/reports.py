@@ -43,7 +43,8 @@ def quarantine_stream_rows(classified: DataFrame) -> DataFrame:
 def post_key_profile(classified: DataFrame) -> DataFrame:
     """How many messages carry each top-level post key with each JSON type."""
     ok = classified.where(F.col("status") == STATUS_OK)
-    keyed = ok.selectExpr("seq", "variant_explode(post) AS (pos, key_name, v)")
+    entries = F.try_variant_get(F.col("post"), "$", "map<string,variant>")
+    keyed = ok.select("seq", F.explode(entries).alias("key_name", "v"))
     typed = keyed.select("seq", "key_name", json_type(F.col("v")).alias("json_type"))
     per_seq = typed.groupBy("key_name", "json_type", "seq").agg(F.count(F.lit(1)).alias("_c"))
     return per_seq.groupBy("key_name", "json_type").agg(F.count(F.lit(1)).alias("n_messages"))

@@ -60,3 +60,29 @@ def hand_window_rows():
         (7, T0 + 1100, p("b", "New game ", "bob", "self.example", False, True, T0, 250)),
         (8, T0 + 1500, p("g", "solo", None, None, False, True, T0 + 1400, 300)),
     ]
+
+
+def normalized(pdf):
+    """A pandas frame as sorted rows of text, for multiset comparison."""
+    import math
+
+    import pandas as pd
+
+    df = pdf.copy()
+    for c in df.columns:
+        s = df[c]
+        if pd.api.types.is_datetime64_any_dtype(s):
+            if getattr(s.dt, "tz", None) is not None:
+                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+            df[c] = s.astype("datetime64[us]").astype(str)
+        else:
+            def cell(x):
+                if x is None or x is pd.NA or (isinstance(x, float) and math.isnan(x)):
+                    return "None"
+                if isinstance(x, float):
+                    return f"{x:.10g}"
+                if hasattr(x, "__len__") and not isinstance(x, (str, bytes)):
+                    return str(list(x))
+                return str(x)
+            df[c] = s.map(cell)
+    return df.astype(str).sort_values(list(df.columns)).reset_index(drop=True)
