@@ -176,10 +176,13 @@ def window_metrics(posts_w: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
     (see :func:`assign_windows`).
     """
     k = _keys(keys)
+    # The three aggregates are already hash-partitioned on the window keys,
+    # so a shuffle-hash join combines them without another exchange; none
+    # of them is broadcast, since their size grows with the time span.
     wide = (
         flag_metrics(posts_w, keys, compat, order)
-        .join(top_values(posts_w, keys), on=k, how="left")
-        .join(latest_gap(posts_w, keys, compat), on=k, how="left")
+        .join(top_values(posts_w, keys).hint("shuffle_hash"), on=k, how="left")
+        .join(latest_gap(posts_w, keys, compat).hint("shuffle_hash"), on=k, how="left")
         .withColumn("minutes_since_last_post",
                     F.coalesce(F.col("minutes_since_last_post"), F.lit(0).cast("bigint")))
     )

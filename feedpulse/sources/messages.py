@@ -25,10 +25,29 @@ def _reader(spark: SparkSession, schema: T.StructType, fmt: str, options: dict |
     return r.options(**(options or {}))
 
 
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows over at least ``min_partitions`` tasks when the scan gives fewer.
+
+    Parsing the bodies is the costly step and runs in the scan's tasks.  A
+    few large unsplittable files would leave most cores idle, so such a
+    small scan is spread by ``key`` first (deterministic under retries).
+    A scan of many files is left alone: spreading it would only add a
+    shuffle of the raw bodies.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
+
+
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet",
-                  options: dict | None = None) -> DataFrame:
-    """Landed responses: seq, ingest_ts, feed, value, values unchanged."""
-    return _reader(spark, MESSAGE_SCHEMA, fmt, options).load(path)
+                  options: dict | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Landed responses: seq, ingest_ts, feed, value, values unchanged.
+
+    See :func:`spread` for ``min_partitions``.
+    """
+    return spread(_reader(spark, MESSAGE_SCHEMA, fmt, options).load(path), "seq", min_partitions)
 
 
 def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -44,7 +63,8 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 def read_topic_records(spark: SparkSession, path: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     """Landed message-bus records with the Kafka record columns."""
-    return _reader(spark, TOPIC_RECORD_SCHEMA, fmt, options).load(path)
+    records = _reader(spark, TOPIC_RECORD_SCHEMA, fmt, options).load(path)
+    return spread(records, "kafka_offset")
 
 
 def read_topic_record_stream(spark: SparkSession, path: str, fmt: str = "parquet",
