@@ -9,95 +9,84 @@ and coerce it the way the post metrics expect:
 * flags are true only for JSON ``true`` or the text "true" in any case, and
   false for any other scalar (so ``1`` is false);
 * numbers accept JSON numbers and numeric text; integers truncate toward zero.
+
+Every helper has two forms: ``*_sql`` builds Spark SQL text from SQL
+arguments (column names or expressions), and the plain form wraps that text
+in a Column.  Building expressions as SQL text costs one call into the JVM
+per projection instead of one per sub-expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_json_text(text: Column) -> Column:
-    """Parse standard JSON text into a VARIANT; null for invalid text."""
-    return F.try_parse_json(text)
-
-
-def field(v: Column, path: str) -> Column:
-    """The value at a JSON path as a VARIANT.
-
-    SQL NULL when the path does not exist; a variant holding JSON null when
-    the key exists with a null value.
-    """
-    return F.variant_get(v, path, "variant")
-
-
-def json_type(v: Column) -> Column:
-    """JSON type of a variant value.
-
-    One of 'string', 'number', 'boolean', 'null', 'object', 'array'; SQL NULL
-    when the value itself is SQL NULL (an absent key).
-    """
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_scalar(t: Column) -> Column:
-    return t.isin("string", "number", "boolean")
+def field_sql(v: str, path: str) -> str:
+    """The value at a JSON path as a VARIANT (SQL NULL if absent)."""
+    return f"variant_get({v}, {sql_str(path)}, 'variant')"
 
 
-def scalar_text(v: Column, t: Column | None = None) -> Column:
-    """A scalar as its text (strings unchanged); null otherwise.
+def json_type_sql(v: str) -> str:
+    """JSON type of a variant: string, number, boolean, null, object, array.
 
-    ``t`` is the value's :func:`json_type` when already computed.
+    SQL NULL when the value itself is SQL NULL (an absent key).
     """
-    t = json_type(v) if t is None else t
-    return F.when(_is_scalar(t), F.variant_get(v, "$", "string"))
+    s = f"schema_of_variant({v})"
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {s} = 'STRING' THEN 'string' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'array' ELSE 'number' END")
 
 
-def text_to_double(text: Column) -> Column:
+def text_to_double_sql(text: str) -> str:
     """Numeric text as a finite DOUBLE, else null."""
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN NOT isnan({d}) AND abs({d}) != double('infinity') THEN {d} END"
 
 
-def text_to_bigint(text: Column) -> Column:
+def text_to_bigint_sql(text: str) -> str:
     """Numeric text truncated toward zero to BIGINT, else null.
 
     Whole-number text converts exactly; other numeric text (fractions,
     exponents) goes through DOUBLE.
     """
-    return F.coalesce(text.try_cast("bigint"), text_to_double(text).try_cast("bigint"))
+    return f"coalesce(try_cast({text} AS BIGINT), try_cast({text_to_double_sql(text)} AS BIGINT))"
+
+
+def scalar_text_sql(v: str, t: str) -> str:
+    """A scalar as its text (strings unchanged); null otherwise.
+
+    ``t`` is the value's JSON type (see :func:`json_type_sql`).
+    """
+    return f"CASE WHEN {t} IN ('string', 'number', 'boolean') THEN variant_get({v}, '$', 'string') END"
 
 
-def coerce_flag(v: Column, t: Column | None = None) -> Column:
+def coerce_flag_sql(v: str, t: str) -> str:
     """Boolean flag: JSON true or text 'true' in any case; other scalars false."""
-    t = json_type(v) if t is None else t
-    return (
-        F.when(t == "boolean", F.variant_get(v, "$", "boolean"))
-        .when(t == "string", F.lower(F.variant_get(v, "$", "string")) == F.lit("true"))
-        .when(t == "number", F.lit(False))
-    )
+    return (f"CASE WHEN {t} = 'boolean' THEN variant_get({v}, '$', 'boolean') "
+            f"WHEN {t} = 'string' THEN lower(variant_get({v}, '$', 'string')) = 'true' "
+            f"WHEN {t} = 'number' THEN false END")
+
+
+def _as_text(v: str) -> str:
+    return f"variant_get({v}, '$', 'string')"
 
 
-def coerce_double(v: Column, t: Column | None = None) -> Column:
+def coerce_double_sql(v: str, t: str) -> str:
     """A JSON number or numeric text as a finite DOUBLE; null otherwise."""
-    t = json_type(v) if t is None else t
-    return F.when(t.isin("number", "string"), text_to_double(F.variant_get(v, "$", "string")))
+    return f"CASE WHEN {t} IN ('number', 'string') THEN {text_to_double_sql(_as_text(v))} END"
 
 
-def coerce_bigint(v: Column, t: Column | None = None) -> Column:
+def coerce_bigint_sql(v: str, t: str) -> str:
     """A JSON number or numeric text truncated toward zero; null otherwise."""
-    t = json_type(v) if t is None else t
-    return F.when(t.isin("number", "string"), text_to_bigint(F.variant_get(v, "$", "string")))
+    return f"CASE WHEN {t} IN ('number', 'string') THEN {text_to_bigint_sql(_as_text(v))} END"
 
 
-def document_text(v: Column) -> Column:
+def document_value_sql(v: str) -> str:
     """Archive form of one top-level post value, as a VARIANT.
 
     Strings stay strings, arrays stay arrays, numbers and booleans become
@@ -105,14 +94,54 @@ def document_text(v: Column) -> Column:
     compact JSON text with sorted keys.  JSON null maps to SQL NULL so that
     the caller can drop it.
     """
-    s = F.schema_of_variant(v)
-    as_text = F.variant_get(v, "$", "string")
-    whole_double = (s == "DOUBLE") & (F.variant_get(v, "$", "double") == F.floor(F.variant_get(v, "$", "double"))) \
-        & (F.abs(F.variant_get(v, "$", "double")) < F.lit(9.0e15))
-    return (
-        F.when(s == "VOID", F.lit(None).cast("variant"))
-        .when(s.startswith("ARRAY") | (s == "STRING"), v)
-        .when(s.startswith("OBJECT"), F.to_json(v).cast("variant"))
-        .when(whole_double, F.variant_get(v, "$", "double").cast("bigint").cast("string").cast("variant"))
-        .otherwise(as_text.cast("variant"))
-    )
+    s = f"schema_of_variant({v})"
+    d = f"variant_get({v}, '$', 'double')"
+    return (f"CASE WHEN {s} = 'VOID' THEN CAST(NULL AS VARIANT) "
+            f"WHEN {s} = 'STRING' OR startswith({s}, 'ARRAY') THEN {v} "
+            f"WHEN startswith({s}, 'OBJECT') THEN CAST(to_json({v}) AS VARIANT) "
+            f"WHEN {s} = 'DOUBLE' AND {d} = floor({d}) AND abs({d}) < 9.0e15 "
+            f"THEN CAST(CAST(CAST({d} AS BIGINT) AS STRING) AS VARIANT) "
+            f"ELSE CAST(variant_get({v}, '$', 'string') AS VARIANT) END")
+
+
+# Column forms, taking SQL arguments.
+
+def parse_json_text(text: str) -> Column:
+    """Parse standard JSON text into a VARIANT; null for invalid text."""
+    return F.expr(f"try_parse_json({text})")
+
+
+def field(v: str, path: str) -> Column:
+    return F.expr(field_sql(v, path))
+
+
+def json_type(v: str) -> Column:
+    return F.expr(json_type_sql(v))
+
+
+def scalar_text(v: str) -> Column:
+    return F.expr(scalar_text_sql(v, json_type_sql(v)))
+
+
+def coerce_flag(v: str) -> Column:
+    return F.expr(coerce_flag_sql(v, json_type_sql(v)))
+
+
+def coerce_double(v: str) -> Column:
+    return F.expr(coerce_double_sql(v, json_type_sql(v)))
+
+
+def coerce_bigint(v: str) -> Column:
+    return F.expr(coerce_bigint_sql(v, json_type_sql(v)))
+
+
+def text_to_double(text: str) -> Column:
+    return F.expr(text_to_double_sql(text))
+
+
+def text_to_bigint(text: str) -> Column:
+    return F.expr(text_to_bigint_sql(text))
+
+
+def document_text(v: str) -> Column:
+    return F.expr(document_value_sql(v))

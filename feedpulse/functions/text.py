@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 SEPARATOR_CLASS = r"[ \t\n\x0B\f\r]"
 
 
-def tokenize(title: Column) -> Column:
+def tokenize_sql(title: str) -> str:
+    """SQL text of :func:`tokenize` for a SQL argument."""
+    stripped = f"regexp_replace({title}, r'{SEPARATOR_CLASS}+\\z', '')"
+    return (f"CASE WHEN {title} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
+            f"WHEN {stripped} = '' AND {title} != '' THEN CAST(array() AS ARRAY<STRING>) "
+            f"ELSE split({stripped}, r'{SEPARATOR_CLASS}+', -1) END")
+
+
+def tokenize(title: str) -> Column:
     """Split a title into words on runs of ASCII white space.
 
-    Case, punctuation and every other character are kept.  Trailing
-    separators give no token, a leading separator gives one empty token
-    first, a title of separators only gives an empty array, the empty title
-    gives ``[""]`` and a null title gives null.
+    ``title`` is a SQL expression, usually a column name.  Case,
+    punctuation and every other character are kept.  Trailing separators
+    give no token, a leading separator gives one empty token first, a title
+    of separators only gives an empty array, the empty title gives ``[""]``
+    and a null title gives null.
     """
-    stripped = F.regexp_replace(title, SEPARATOR_CLASS + r"+\z", "")
-    return (
-        F.when(title.isNull(), F.lit(None).cast("array<string>"))
-        .when((stripped == F.lit("")) & (title != F.lit("")), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, SEPARATOR_CLASS + "+", -1))
-    )
+    return F.expr(tokenize_sql(title))

@@ -20,20 +20,24 @@ def window_end(start: Column, seconds: int) -> Column:
     return start + F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (DOUBLE) as a TIMESTAMP; null when out of range."""
-    return F.when(F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+def epoch_seconds_to_timestamp(seconds: str) -> Column:
+    """Epoch seconds (a DOUBLE SQL expression) as a TIMESTAMP; null when out of range."""
+    return F.expr(f"CASE WHEN abs({seconds}) < {_MAX_EPOCH_SECONDS} THEN timestamp_seconds({seconds}) END")
 
 
-def as_float32(x: Column) -> Column:
+def as_float32(x: str) -> Column:
     """Round a DOUBLE to the nearest 32-bit float (ties to even)."""
-    return x.cast("float")
+    return F.expr(f"CAST({x} AS FLOAT)")
 
 
-def number_text(x: Column) -> Column:
+def number_text_sql(x: str) -> str:
     """A number as plain decimal text, never in exponent notation."""
-    s = x.cast("string")
-    exact = F.when(F.abs(x) < F.lit(1.0), x.try_cast("decimal(38,30)")) \
-        .otherwise(x.try_cast("decimal(38,6)")).cast("string")
-    plain = F.regexp_replace(F.regexp_replace(exact, r"0+\z", ""), r"\.\z", "")
-    return F.when(s.contains("E") & exact.isNotNull(), plain).otherwise(s)
+    s = f"CAST({x} AS STRING)"
+    exact = (f"CAST(CASE WHEN abs({x}) < 1.0 THEN try_cast({x} AS DECIMAL(38,30)) "
+             f"ELSE try_cast({x} AS DECIMAL(38,6)) END AS STRING)")
+    plain = f"regexp_replace(regexp_replace({exact}, r'0+\\z', ''), r'\\.\\z', '')"
+    return f"CASE WHEN contains({s}, 'E') AND {exact} IS NOT NULL THEN {plain} ELSE {s} END"
+
+
+def number_text(x: str) -> Column:
+    return F.expr(number_text_sql(x))

@@ -14,30 +14,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import (
-    document_text,
-    field,
-    parse_json_text,
-    scalar_text,
-    text_to_bigint,
-    text_to_double,
+    document_value_sql,
+    field_sql,
+    scalar_text_sql,
+    json_type_sql,
+    text_to_bigint_sql,
+    text_to_double_sql,
 )
 from feedpulse.operators.metrics import metrics_long
 from feedpulse.schema import STATUS_OK
 
 
-def post_document(post: Column) -> Column:
-    """The archive document of a post VARIANT, as JSON text."""
-    entries = F.try_variant_get(post, "$", "map<string,variant>")
-    flattened = F.transform_values(entries, lambda _k, v: document_text(v))
-    kept = F.map_filter(flattened, lambda _k, v: v.isNotNull())
-    return F.to_json(kept)
+def post_document_sql(post: str) -> str:
+    """SQL of the archive document of a post VARIANT, as JSON text."""
+    entries = f"try_variant_get({post}, '$', 'map<string,variant>')"
+    flattened = f"transform_values({entries}, (k, v) -> {document_value_sql('v')})"
+    return f"to_json(map_filter({flattened}, (k, v) -> v IS NOT NULL))"
+
+
+def post_document(post: str) -> Column:
+    """The archive document of a post VARIANT (a SQL expression), as JSON text."""
+    return F.expr(post_document_sql(post))
 
 
 def post_documents(classified: DataFrame) -> DataFrame:
     """One archive document per distinct ok message: seq, id, document."""
     ok = classified.where(F.col("status") == STATUS_OK).dropDuplicates(["seq"])
-    return ok.select("seq", scalar_text(field(F.col("post"), "$.id")).alias("id"),
-                     post_document(F.col("post")).alias("document"))
+    post_id = field_sql("post", "$.id")
+    return ok.selectExpr("seq", f"{scalar_text_sql(post_id, json_type_sql(post_id))} AS id",
+                         f"{post_document_sql('post')} AS document")
 
 
 def metric_documents(wide: DataFrame, written_at: Column | None = None,
@@ -51,10 +56,6 @@ def metric_documents(wide: DataFrame, written_at: Column | None = None,
     return metrics_long(wide, keys).withColumn("written_at", ts)
 
 
-def _flag_text(text: Column) -> Column:
-    return F.when(text.isNotNull(), F.lower(text) == F.lit("true"))
-
-
 def archive_post_fields(archived: DataFrame) -> DataFrame:
     """Typed post fields read back from stored post documents.
 
@@ -62,18 +63,22 @@ def archive_post_fields(archived: DataFrame) -> DataFrame:
     in any case; numbers parse from their text (the count truncated toward
     zero).  Absent keys give null.
     """
-    doc = parse_json_text(F.col("document"))
+    parsed = archived.selectExpr("object_id", "id", "archived_at",
+                                 "try_parse_json(document) AS _doc")
+
+    def text(name: str) -> str:
+        return f"variant_get(_doc, '$.{name}', 'string')"
 
-    def text(name: str) -> Column:
-        return F.variant_get(field(doc, f"$.{name}"), "$", "string")
+    def flag(name: str) -> str:
+        return f"lower({text(name)}) = 'true'"
 
-    return archived.select(
+    return parsed.selectExpr(
         "object_id", "id", "archived_at",
-        text("title").alias("title"),
-        _flag_text(text("over_18")).alias("over_18"),
-        _flag_text(text("is_original_content")).alias("is_original_content"),
-        text("author").alias("author"),
-        text("domain").alias("domain"),
-        text_to_double(text("created_utc")).alias("created_utc"),
-        text_to_bigint(text("subreddit_subscribers")).alias("subreddit_subscribers"),
+        f"{text('title')} AS title",
+        f"{flag('over_18')} AS over_18",
+        f"{flag('is_original_content')} AS is_original_content",
+        f"{text('author')} AS author",
+        f"{text('domain')} AS domain",
+        f"{text_to_double_sql(text('created_utc'))} AS created_utc",
+        f"{text_to_bigint_sql(text('subreddit_subscribers'))} AS subreddit_subscribers",
     )

@@ -25,7 +25,7 @@ def daily_title_word_heavy_hitters(posts: DataFrame, phi: float = DEFAULT_PHI) -
     occurrences of the day).
     """
     words = posts.select(F.to_date("ingest_ts").alias("day"),
-                         F.explode(tokenize(F.col("title"))).alias("word"))
+                         F.explode(tokenize("title")).alias("word"))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_est"))
     totals = counts.groupBy("day").agg(F.sum("n_est").cast("bigint").alias("n_tokens"))
     # One row per day: bounded by the length of the span, not by the data,

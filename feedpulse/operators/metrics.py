@@ -38,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions import as_float32, tokenize, window_end, window_start
+from feedpulse.functions import as_float32, number_text, tokenize, tokenize_sql, window_end, window_start
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, METRIC_NAMES
 
 # Codes of the three top-value metrics in the long count table.
@@ -75,7 +75,7 @@ def window_post_counts(posts_w: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS
 def title_word_counts(posts_w: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                       keys: Sequence[str] = ()) -> DataFrame:
     """Occurrences of every title word per window: ..., word, n."""
-    words = posts_w.select(*_keys(keys), F.explode(tokenize(F.col("title"))).alias("word"))
+    words = posts_w.select(*_keys(keys), F.explode(tokenize("title")).alias("word"))
     counts = words.groupBy(*_keys(keys), "word").agg(F.count(F.lit(1)).alias("n"))
     return _with_end(counts, seconds, keys)
 
@@ -88,54 +88,49 @@ def top_values(posts_w: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     candidate are absent (callers left-join).
     """
     k = _keys(keys)
-    items = F.concat(
-        F.transform(F.coalesce(tokenize(F.col("title")), F.array().cast("array<string>")),
-                    lambda t: F.struct(F.lit(_WORD).cast("tinyint").alias("m"), t.alias("v"))),
-        F.array(F.struct(F.lit(_AUTHOR).cast("tinyint").alias("m"), F.col("author").alias("v")),
-                F.struct(F.lit(_DOMAIN).cast("tinyint").alias("m"), F.col("domain").alias("v"))),
-    )
-    long = posts_w.select(*k, F.inline(items)).where(F.col("v").isNotNull())
-    counts = long.groupBy(*k, "m", "v").agg(F.count(F.lit(1)).alias("n"))
-
-    def best(code: int) -> Column:
+    words = (f"transform(coalesce({tokenize_sql('title')}, CAST(array() AS ARRAY<STRING>)), "
+             f"t -> named_struct('m', CAST({_WORD} AS TINYINT), 'v', t))")
+    others = (f"array(named_struct('m', CAST({_AUTHOR} AS TINYINT), 'v', author), "
+              f"named_struct('m', CAST({_DOMAIN} AS TINYINT), 'v', domain))")
+    long = posts_w.selectExpr(*k, f"inline(concat({words}, {others}))").where("v IS NOT NULL")
+    counts = long.groupBy(*k, "m", "v").agg(F.expr("count(1) AS n"))
+
+    def best(code: int, name: str) -> Column:
         # Highest count first, then the smallest value in code-point order.
-        rank = F.when(F.col("m") == code, F.struct((-F.col("n")).alias("neg_n"), F.col("v")))
-        return F.min_by(F.col("v"), rank)
+        return F.expr(f"min_by(v, CASE WHEN m = {code} THEN named_struct('neg_n', -n, 'v', v) END) AS {name}")
 
     return counts.groupBy(*k).agg(
-        best(_WORD).alias("most_popular_word_in_title"),
-        best(_AUTHOR).alias("most_frequent_author"),
-        best(_DOMAIN).alias("most_frequent_domain"),
+        best(_WORD, "most_popular_word_in_title"),
+        best(_AUTHOR, "most_frequent_author"),
+        best(_DOMAIN, "most_frequent_domain"),
     )
 
 
 def flag_metrics(posts_w: DataFrame, keys: Sequence[str] = (), compat: bool = False,
                  order: Sequence[str] = ("ingest_ts", "seq")) -> DataFrame:
     """n_posts, the two flag percentages and the subscriber range per window."""
-    subs = F.col("subreddit_subscribers")
     aggs = [
-        F.count(F.lit(1)).alias("n_posts"),
-        F.count_if(F.col("over_18")).alias("_n_adult"),
-        F.count_if(F.col("is_original_content")).alias("_n_original"),
-        F.max(subs).alias("_hi"),
-        F.min(subs).alias("_lo"),
+        "count(1) AS n_posts",
+        "count_if(over_18) AS _n_adult",
+        "count_if(is_original_content) AS _n_original",
+        "max(subreddit_subscribers) AS _hi",
+        "min(subreddit_subscribers) AS _lo",
     ]
     if compat:
-        first = F.struct(*[F.col(c) for c in order])
-        aggs.append(F.min_by(subs.isNotNull(), first).alias("_first_has_subs"))
-    agg = posts_w.groupBy(*_keys(keys)).agg(*aggs)
-    n = F.col("n_posts").cast("double")
+        first = ", ".join(f"'{c}', `{c}`" for c in order)
+        aggs.append(f"min_by(subreddit_subscribers IS NOT NULL, named_struct({first})) AS _first_has_subs")
+    agg = posts_w.groupBy(*_keys(keys)).agg(*[F.expr(a) for a in aggs])
     if compat:
-        hi = F.greatest(F.col("_hi"), F.lit(0))
-        lo = F.when(F.col("_first_has_subs"), F.col("_lo")).otherwise(F.least(F.col("_lo"), F.lit(0)))
-        subs_range = F.when((hi != 0) & (lo != 0), hi - lo).otherwise(F.lit(0))
+        hi = "greatest(_hi, 0)"
+        lo = "CASE WHEN _first_has_subs THEN _lo ELSE least(_lo, 0) END"
+        subs_range = f"CASE WHEN {hi} != 0 AND {lo} != 0 THEN {hi} - {lo} ELSE 0 END"
     else:
-        subs_range = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0))
-    return agg.select(
+        subs_range = "coalesce(_hi - _lo, 0)"
+    return agg.selectExpr(
         *_keys(keys), "n_posts",
-        (F.col("_n_adult") / n * 100).alias("percentage_18plus"),
-        (F.col("_n_original") / n * 100).alias("percentage_original_content"),
-        subs_range.cast("bigint").alias("subscribers_since_last_stream"),
+        "_n_adult / CAST(n_posts AS DOUBLE) * 100 AS percentage_18plus",
+        "_n_original / CAST(n_posts AS DOUBLE) * 100 AS percentage_original_content",
+        f"CAST({subs_range} AS BIGINT) AS subscribers_since_last_stream",
     )
 
 
@@ -146,9 +141,7 @@ def latest_gap(posts_w: DataFrame, keys: Sequence[str] = (), compat: bool = Fals
     the others to 0).
     """
     k = _keys(keys)
-    t = F.col("created_utc")
-    if compat:
-        t = as_float32(t)
+    t = as_float32("created_utc") if compat else F.col("created_utc")
     candidates = posts_w.select(*k, t.alias("_t")).where(F.col("_t") > 0)
     newest_first = Window.partitionBy(*k).orderBy(F.col("_t").desc())
     top2 = (
@@ -191,13 +184,10 @@ def window_metrics(posts_w: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
 
 def metrics_long(wide: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Seven long rows per window: ..., metric, value as text (null kept)."""
-    from feedpulse.functions import number_text
-
     def as_text(name: str) -> Column:
-        c = F.col(name)
         if name.startswith("percentage"):
-            return number_text(c)
-        return c.cast("string")
+            return number_text(name)
+        return F.col(name).cast("string")
 
     texts = wide.select(*keys, "window_start", "window_end",
                         *[as_text(m).alias(m) for m in METRIC_NAMES])

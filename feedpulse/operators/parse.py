@@ -15,18 +15,17 @@ navigate that variant.  Classification never fails on data:
 Only the first child of a listing is read.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import (
-    coerce_bigint,
-    coerce_double,
-    coerce_flag,
-    field,
-    json_type,
-    parse_json_text,
-    scalar_text,
-    text_to_double,
+    coerce_bigint_sql,
+    coerce_double_sql,
+    coerce_flag_sql,
+    field_sql,
+    json_type_sql,
+    scalar_text_sql,
+    text_to_double_sql,
     tokenize,
 )
 from feedpulse.schema import (
@@ -41,14 +40,32 @@ from feedpulse.schema import (
 POST_PATH = "$.data.children[0].data"
 
 # JSON error codes that mark a body as an API error.
-API_ERROR_CODES = (403.0, 429.0)
+API_ERROR_CODES = (403, 429)
 
-_JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+# A body whose first non-blank character opens an object.
+_OBJECT_START = r"r'^[ \t\n\r]*\{'"
 
 
-def _error_code(err: Column) -> Column:
-    t = json_type(err)
-    return F.when(t.isin("number", "string"), text_to_double(F.variant_get(err, "$", "string")))
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def status_sql(value_col: str, parsed: str = "_json") -> str:
+    """SQL of the status of a body ``value_col`` parsed into ``parsed``."""
+    msg, err = field_sql(parsed, "$.message"), field_sql(parsed, "$.error")
+    err_text = f"variant_get({err}, '$', 'string')"
+    error_code = (f"CASE WHEN {json_type_sql(err)} IN ('number', 'string') "
+                  f"THEN {text_to_double_sql(err_text)} END")
+    # A path into a non-object yields SQL NULL, so a present id implies that
+    # the post is an object.
+    post_id = field_sql(parsed, POST_PATH + ".id")
+    codes = ", ".join(str(c) for c in API_ERROR_CODES)
+    return (f"CASE WHEN {parsed} IS NULL OR NOT ({_q(value_col)} RLIKE {_OBJECT_START}) "
+            f"THEN '{STATUS_MALFORMED}' "
+            f"WHEN {msg} IS NOT NULL AND {err} IS NOT NULL AND {error_code} IN ({codes}) "
+            f"THEN '{STATUS_API_ERROR}' "
+            f"WHEN {post_id} IS NOT NULL AND {json_type_sql(post_id)} IN ('string', 'number', 'boolean') "
+            f"THEN '{STATUS_OK}' ELSE '{STATUS_NO_POST}' END")
 
 
 def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -56,31 +73,16 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``post`` is set for ok rows only.  All input columns are kept.
     """
+    cols = [_q(c) for c in df.columns]
     # The parsed body comes out of a one-row generator: filters on the status
     # stop at the generator instead of being pushed below it, where Spark
     # would inline (and so repeat) the parse for every reference.
-    parsed = df.select(*df.columns, F.inline_outer(F.array(
-        F.struct(parse_json_text(F.col(value_col)).alias("_json")))))
-    v = F.col("_json")
-    is_object = v.isNotNull() & F.col(value_col).rlike(_JSON_OBJECT_START)
-    msg, err = field(v, "$.message"), field(v, "$.error")
-    is_api_error = msg.isNotNull() & err.isNotNull() & _error_code(err).isin(*API_ERROR_CODES)
-    post = field(v, POST_PATH)
-    # A path into a non-object yields SQL NULL, so a present id implies that
-    # the post is an object.
-    post_id = field(v, POST_PATH + ".id")
-    has_post = post_id.isNotNull() & json_type(post_id).isin("string", "number", "boolean")
-    status = (
-        F.when(~is_object, F.lit(STATUS_MALFORMED))
-        .when(is_api_error, F.lit(STATUS_API_ERROR))
-        .when(has_post, F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_NO_POST))
-    )
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("post", F.when(F.col("status") == STATUS_OK, post))
-        .drop("_json")
-    )
+    parsed = df.selectExpr(
+        *cols, f"inline_outer(array(named_struct('_json', try_parse_json({_q(value_col)}))))")
+    with_status = parsed.selectExpr(*cols, "_json", f"{status_sql(value_col)} AS status")
+    return with_status.selectExpr(
+        *cols, "status",
+        f"CASE WHEN status = '{STATUS_OK}' THEN {field_sql('_json', POST_PATH)} END AS post")
 
 
 def parse_responses(messages: DataFrame) -> DataFrame:
@@ -119,14 +121,14 @@ def drop_postless(messages: DataFrame) -> DataFrame:
 
 # The read post fields and how each is coerced.
 _FIELD_COERCIONS = (
-    ("id", scalar_text),
-    ("title", scalar_text),
-    ("over_18", coerce_flag),
-    ("is_original_content", coerce_flag),
-    ("author", scalar_text),
-    ("domain", scalar_text),
-    ("created_utc", coerce_double),
-    ("subreddit_subscribers", coerce_bigint),
+    ("id", scalar_text_sql),
+    ("title", scalar_text_sql),
+    ("over_18", coerce_flag_sql),
+    ("is_original_content", coerce_flag_sql),
+    ("author", scalar_text_sql),
+    ("domain", scalar_text_sql),
+    ("created_utc", coerce_double_sql),
+    ("subreddit_subscribers", coerce_bigint_sql),
 )
 
 
@@ -137,13 +139,13 @@ def post_fields(df: DataFrame, keep, post_col: str = "post") -> DataFrame:
     expression per field keep each generated method small enough for
     whole-stage code generation.
     """
-    looked_up = df.select(*keep, *[field(F.col(post_col), f"$.{name}").alias(f"_v_{name}")
-                                   for name, _ in _FIELD_COERCIONS])
-    typed = looked_up.select(*keep, *[c for name, _ in _FIELD_COERCIONS
-                                      for c in (F.col(f"_v_{name}"),
-                                                json_type(F.col(f"_v_{name}")).alias(f"_t_{name}"))])
-    return typed.select(*keep, *[fn(F.col(f"_v_{name}"), F.col(f"_t_{name}")).alias(name)
-                                 for name, fn in _FIELD_COERCIONS])
+    kept = [_q(c) for c in keep]
+    looked_up = df.selectExpr(*kept, *[f"{field_sql(_q(post_col), '$.' + name)} AS _v_{name}"
+                                       for name, _ in _FIELD_COERCIONS])
+    typed = looked_up.selectExpr(*kept, *[e for name, _ in _FIELD_COERCIONS
+                                          for e in (f"_v_{name}", f"{json_type_sql(f'_v_{name}')} AS _t_{name}")])
+    return typed.selectExpr(*kept, *[f"{fn(f'_v_{name}', f'_t_{name}')} AS {name}"
+                                     for name, fn in _FIELD_COERCIONS])
 
 
 def extract_posts(classified: DataFrame, keep=("seq", "ingest_ts", "feed")) -> DataFrame:
@@ -157,4 +159,4 @@ def extract_posts(classified: DataFrame, keep=("seq", "ingest_ts", "feed")) -> D
 
 def title_tokens(posts: DataFrame) -> DataFrame:
     """The title of each post split into words: seq, id, tokens."""
-    return posts.select("seq", "id", tokenize(F.col("title")).alias("tokens"))
+    return posts.select("seq", "id", tokenize("title").alias("tokens"))

@@ -45,7 +45,7 @@ def post_key_profile(classified: DataFrame) -> DataFrame:
     ok = classified.where(F.col("status") == STATUS_OK)
     entries = F.try_variant_get(F.col("post"), "$", "map<string,variant>")
     keyed = ok.select("seq", F.explode(entries).alias("key_name", "v"))
-    typed = keyed.select("seq", "key_name", json_type(F.col("v")).alias("json_type"))
+    typed = keyed.select("seq", "key_name", json_type("v").alias("json_type"))
     per_seq = typed.groupBy("key_name", "json_type", "seq").agg(F.count(F.lit(1)).alias("_c"))
     return per_seq.groupBy("key_name", "json_type").agg(F.count(F.lit(1)).alias("n_messages"))
 

@@ -127,7 +127,8 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy of every post id by (ingest_ts, seq)."""
-    return first_posts(messages(spark, data_dir))
+    posts = first_posts(messages(spark, data_dir))
+    return posts.select("id", *[c for c in posts.columns if c != "id"])
 
 
 def _arrival_posts(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS):

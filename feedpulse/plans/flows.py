@@ -42,7 +42,7 @@ def posts_by_creation(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS) -
 
     Posts without a usable creation time are left out.
     """
-    return assign_windows(posts, seconds, epoch_seconds_to_timestamp(F.col("created_utc")))
+    return assign_windows(posts, seconds, epoch_seconds_to_timestamp("created_utc"))
 
 
 def window_metrics_of_messages(messages: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
@@ -69,4 +69,4 @@ def first_post_documents(classified: DataFrame, order: Sequence[str] = ARRIVAL_O
         F.variant_get(F.col("post"), "$.id", "string").alias("_raw_id"), *order, "post")
     # Ids are compared as their text; the scalar check already passed.
     first = first_copies(keyed, "_raw_id", order)
-    return first.select(F.col("_raw_id").alias("id"), post_document(F.col("post")).alias("document"))
+    return first.select(F.col("_raw_id").alias("id"), post_document("post").alias("document"))

@@ -61,10 +61,10 @@ first_posts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_ts, seq) = 1
 ),
 windowed AS (
-    SELECT *, to_timestamp(epoch_us(ingest_ts) // 500000000 * 500) AS window_start FROM first_posts
+    SELECT *, {{group}} AS grp, {{start}} AS window_start FROM first_posts WHERE {{filter}}
 ),
 tokens AS (
-    SELECT window_start, id, unnest(
+    SELECT grp, window_start, id, unnest(
         CASE WHEN title IS NULL THEN NULL
              WHEN regexp_replace(title, '[ \t\n\x0B\f\r]+$', '') = '' AND title <> '' THEN []::VARCHAR[]
              ELSE string_split_regex(regexp_replace(title, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+')
@@ -72,47 +72,47 @@ tokens AS (
     FROM windowed
 ),
 word_counts AS (
-    SELECT window_start, word, count(*) AS n FROM tokens GROUP BY ALL
+    SELECT grp, window_start, word, count(*) AS n FROM tokens GROUP BY ALL
 ),
 top_word AS (
-    SELECT window_start, word AS most_popular_word_in_title FROM word_counts
-    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word) = 1
+    SELECT grp, window_start, word AS most_popular_word_in_title FROM word_counts
+    QUALIFY row_number() OVER (PARTITION BY grp, window_start ORDER BY n DESC, word) = 1
 ),
 top_author AS (
-    SELECT window_start, author AS most_frequent_author FROM (
-        SELECT window_start, author, count(*) AS n FROM windowed WHERE author IS NOT NULL GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY n DESC, author) = 1
+    SELECT grp, window_start, author AS most_frequent_author FROM (
+        SELECT grp, window_start, author, count(*) AS n FROM windowed WHERE author IS NOT NULL GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY grp, window_start ORDER BY n DESC, author) = 1
 ),
 top_domain AS (
-    SELECT window_start, domain AS most_frequent_domain FROM (
-        SELECT window_start, domain, count(*) AS n FROM windowed WHERE domain IS NOT NULL GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY n DESC, domain) = 1
+    SELECT grp, window_start, domain AS most_frequent_domain FROM (
+        SELECT grp, window_start, domain, count(*) AS n FROM windowed WHERE domain IS NOT NULL GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY grp, window_start ORDER BY n DESC, domain) = 1
 ),
 newest AS (
-    SELECT window_start, created_utc AS t,
-        row_number() OVER (PARTITION BY window_start ORDER BY created_utc DESC) AS rn
+    SELECT grp, window_start, created_utc AS t,
+        row_number() OVER (PARTITION BY grp, window_start ORDER BY created_utc DESC) AS rn
     FROM windowed WHERE created_utc > 0
 ),
 gap AS (
-    SELECT window_start, CAST(floor((max(t) - min(t)) / 60) AS BIGINT) AS minutes_since_last_post
-    FROM newest WHERE rn <= 2 GROUP BY window_start HAVING count(*) = 2
+    SELECT grp, window_start, CAST(floor((max(t) - min(t)) / 60) AS BIGINT) AS minutes_since_last_post
+    FROM newest WHERE rn <= 2 GROUP BY grp, window_start HAVING count(*) = 2
 ),
 flags AS (
-    SELECT window_start, count(*) AS n_posts,
+    SELECT grp, window_start, count(*) AS n_posts,
         count_if(coalesce(over_18, false))::DOUBLE / count(*) * 100 AS percentage_18plus,
         count_if(coalesce(is_original_content, false))::DOUBLE / count(*) * 100 AS percentage_original_content,
         coalesce(max(subreddit_subscribers) - min(subreddit_subscribers), 0) AS subscribers_since_last_stream
-    FROM windowed GROUP BY window_start
+    FROM windowed GROUP BY grp, window_start
 ),
 wide AS (
-    SELECT f.window_start, f.window_start + INTERVAL 500 SECOND AS window_end, f.n_posts,
+    SELECT f.grp AS feed, f.window_start, f.window_start + INTERVAL {{seconds}} SECOND AS window_end, f.n_posts,
         w.most_popular_word_in_title, f.percentage_18plus, f.percentage_original_content,
         a.most_frequent_author, d.most_frequent_domain,
         coalesce(g.minutes_since_last_post, 0) AS minutes_since_last_post,
         f.subscribers_since_last_stream
     FROM flags f
-    LEFT JOIN top_word w USING (window_start)
-    LEFT JOIN top_author a USING (window_start)
-    LEFT JOIN top_domain d USING (window_start)
-    LEFT JOIN gap g USING (window_start)
+    LEFT JOIN top_word w USING (grp, window_start)
+    LEFT JOIN top_author a USING (grp, window_start)
+    LEFT JOIN top_domain d USING (grp, window_start)
+    LEFT JOIN gap g USING (grp, window_start)
 )

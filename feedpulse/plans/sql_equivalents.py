@@ -11,13 +11,39 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 _PREFIX = "classified_posts"
 
+# Window settings of the shared prefix: length, extra grouping key, time.
+_ARRIVAL = {
+    "{{seconds}}": "500",
+    "{{group}}": "''",
+    "{{start}}": "to_timestamp(epoch_us(ingest_ts) // 500000000 * 500)",
+    "{{filter}}": "true",
+}
+_WINDOW_SETTINGS = {
+    "six_hour_window_metrics": {
+        "{{seconds}}": "21600",
+        "{{start}}": "to_timestamp(epoch_us(ingest_ts) // 21600000000 * 21600)",
+    },
+    "feed_window_metrics": {"{{group}}": "feed"},
+    "created_time_window_metrics": {
+        "{{start}}": "to_timestamp(floor(created_utc / 500) * 500)",
+        "{{filter}}": "created_utc IS NOT NULL",
+    },
+}
+
+# Statements over the raw tables only, without the shared prefix.
+_STANDALONE = ("drop_forbidden_literal", "source_responses", "ingest_responses", "kafka_records",
+               "stored_metric_conflicts", "archive_post_fields")
+
 
 def sql_text(name: str) -> str:
     """The runnable SQL of one query (prefix included where needed)."""
     body = (_SQL_DIR / f"{name}.sql").read_text()
-    if "FROM feed_messages" in body and "classified" not in body and "posts" not in body:
+    if name in _STANDALONE:
         return body
-    return (_SQL_DIR / f"{_PREFIX}.sql").read_text() + "\n" + body
+    prefix = (_SQL_DIR / f"{_PREFIX}.sql").read_text()
+    for key, value in {**_ARRIVAL, **_WINDOW_SETTINGS.get(name, {})}.items():
+        prefix = prefix.replace(key, value)
+    return prefix + "\n" + body
 
 
 def sql_queries() -> dict[str, str]:

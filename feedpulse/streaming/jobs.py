@@ -115,7 +115,7 @@ def first_documents_stream(classified: DataFrame, time_col: str, tie_breakers: S
     """
     ok = classified.where(F.col("status") == STATUS_OK).select(
         F.variant_get(F.col("post"), "$.id", "string").alias("id"), time_col, *tie_breakers,
-        post_document(F.col("post")).alias("document"))
+        post_document("post").alias("document"))
     firsts = first_copies_stream(ok, "id", time_col, tie_breakers, "document", lateness)
     return firsts.select(F.col("_key").alias("id"), F.col("_payload").alias("document"))
 

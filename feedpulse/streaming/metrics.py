@@ -27,7 +27,7 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
                           keys: Sequence[str] = (), time_col: str = "ingest_ts") -> DataFrame:
     """Wide metrics per window of a (watermarked) post stream."""
     exploded = posts.select(
-        "*", F.posexplode_outer(tokenize(F.col("title"))).alias("_pos", "_word"))
+        "*", F.posexplode_outer(tokenize("title")).alias("_pos", "_word"))
     per_post = F.col("_pos").isNull() | (F.col("_pos") == 0)
 
     def post_value(c: str):
@@ -86,7 +86,7 @@ def window_post_counts_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SE
 def title_word_counts_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                              time_col: str = "ingest_ts") -> DataFrame:
     """Title word occurrences per window of a (watermarked) post stream."""
-    words = posts.select(time_col, F.explode(tokenize(F.col("title"))).alias("word"))
+    words = posts.select(time_col, F.explode(tokenize("title")).alias("word"))
     agg = words.groupBy(F.window(time_col, f"{int(seconds)} seconds").alias("window"), "word") \
         .agg(F.count(F.lit(1)).alias("n"))
     return agg.select(F.col("window.start").alias("window_start"),

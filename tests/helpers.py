@@ -81,6 +81,8 @@ def normalized(pdf):
                     return "None"
                 if isinstance(x, float):
                     return f"{x:.10g}"
+                if isinstance(x, (bytes, bytearray, memoryview)):
+                    return bytes(x).hex()
                 if hasattr(x, "__len__") and not isinstance(x, (str, bytes)):
                     return str(list(x))
                 return str(x)

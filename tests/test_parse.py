@@ -61,7 +61,7 @@ def test_forbidden_literal_is_exact(spark):
     (None, None),
 ])
 def test_tokenize(spark, title, tokens):
-    row = spark.createDataFrame([(title,)], "t string").select(tokenize(F.col("t")).alias("x")).first()
+    row = spark.createDataFrame([(title,)], "t string").select(tokenize("t").alias("x")).first()
     assert row.x == tokens
 
 

@@ -15,7 +15,7 @@ def test_heavy_hitter_words_meet_bounds(spark, small):
     from feedpulse.plans.flows import first_posts
     from feedpulse.functions import tokenize
     words = first_posts(batch.messages(spark, small)).select(
-        F.to_date("ingest_ts").alias("day"), F.explode(tokenize(F.col("title"))).alias("word")).toPandas()
+        F.to_date("ingest_ts").alias("day"), F.explode(tokenize("title")).alias("word")).toPandas()
     counts = words.groupby(["day", "word"]).size().rename("n").reset_index()
     totals = counts.groupby("day")["n"].sum()
     phi, eps = 0.001, 0.0001
