@@ -45,6 +45,7 @@ from feedpulse.plans.flows import (
     posts_by_creation,
 )
 from feedpulse.sources.kafka import decode_records, to_kafka_records
+from feedpulse.sources.sinks import append_documents, fresh_target, read_documents
 from feedpulse.sources.messages import (
     read_archived_posts,
     read_messages,
@@ -282,6 +283,28 @@ def window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_documents(spark, data_dir)
 
 
+def post_archive(spark: SparkSession, data_dir: str, target: str | None = None,
+                 fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Append the first-copy post documents to an archive folder; read it back.
+
+    ``target`` defaults to a new folder under the session's checkpoint
+    folder.  Appending again adds the same documents again (no upsert).
+    """
+    target = target or fresh_target(spark, "post-archive")
+    docs = archive_posts_job(spark, data_dir)
+    append_documents(docs, target, fmt, options)
+    return read_documents(spark, target, docs.schema, fmt, options)
+
+
+def metric_archive(spark: SparkSession, data_dir: str, target: str | None = None,
+                   fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Append the metric documents of all seven metrics to one archive; read it back."""
+    target = target or fresh_target(spark, "metric-archive")
+    docs = window_metrics_job(spark, data_dir)
+    append_documents(docs, target, fmt, options)
+    return read_documents(spark, target, docs.schema, fmt, options)
+
+
 def _topic_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_records(read_topic_records(spark, table_path(data_dir, "topic_records")))
     return classify(decoded)

@@ -56,6 +56,16 @@ def start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return w.start(path)
 
 
+def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = None,
+                  num_rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch of a stream (for watching a job by hand)."""
+    w = df.writeStream.format("console").outputMode(mode).option("numRows", num_rows) \
+        .option("truncate", False)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 def read_posts_stream(spark: SparkSession, path: str) -> DataFrame:
     """The persisted first-copy posts table as a stream.
 

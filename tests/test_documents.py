@@ -89,3 +89,16 @@ def test_archive_post_fields(spark):
     assert (a.title, a.over_18, a.is_original_content, a.created_utc, a.subreddit_subscribers, a.author) == \
         (" T ", True, False, 1704067200.0, 12, "x")
     assert (b.title, b.over_18, b.domain, b.subreddit_subscribers) == (None, None, "d.example", None)
+
+
+def test_archives_round_trip(spark, small, workdir):
+    import os
+    posts = batch.post_archive(spark, small, target=os.path.join(workdir, "posts"))
+    want = batch.archive_posts_job(spark, small)
+    assert sorted(posts.collect()) == sorted(want.collect())
+    again = batch.post_archive(spark, small, target=os.path.join(workdir, "posts"))
+    assert again.count() == 2 * want.count()  # appends, never upserts
+    metrics = batch.metric_archive(spark, small, target=os.path.join(workdir, "metrics"))
+    want_m = batch.window_metrics_job(spark, small).drop("written_at")
+    assert sorted(metrics.drop("written_at").collect()) == sorted(want_m.collect())
+    assert metrics.where("written_at is null").count() == 0
