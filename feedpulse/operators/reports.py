@@ -121,3 +121,37 @@ def stored_metric_conflicts(stored: DataFrame) -> DataFrame:
         )
         .where(F.col("n_documents") > 1)
     )
+
+
+def feed_subscriber_daily(first_posts: DataFrame) -> DataFrame:
+    """Per (feed, UTC day of arrival): posts and the subscriber count's low, high and last.
+
+    ``last_subscribers`` is the count of the day's latest first copy (by
+    arrival, then seq) among those that carry one.
+    """
+    latest = F.expr("max_by(subreddit_subscribers, CASE WHEN subreddit_subscribers IS NOT NULL "
+                    "THEN named_struct('t', ingest_ts, 's', seq) END)")
+    return first_posts.groupBy("feed", F.to_date("ingest_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.min("subreddit_subscribers").alias("min_subscribers"),
+        F.max("subreddit_subscribers").alias("max_subscribers"),
+        latest.alias("last_subscribers"),
+    )
+
+
+def post_fetch_delay_daily(first_posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per (feed, UTC day of arrival): how long after creation posts were first fetched.
+
+    Counts first copies with a creation time, those fetched more than
+    ``late_after_seconds`` after it (backlogged posts, which land in a
+    later arrival window than their creation window), and the largest
+    delay in whole minutes.
+    """
+    delay = F.expr("(unix_micros(ingest_ts) / 1e6) - created_utc")
+    with_delay = first_posts.where(F.col("created_utc").isNotNull()) \
+        .select("feed", F.to_date("ingest_ts").alias("day"), delay.alias("_delay"))
+    return with_delay.groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("_delay") > late_after_seconds).alias("n_late"),
+        F.floor(F.max("_delay") / 60).cast("bigint").alias("max_delay_minutes"),
+    )

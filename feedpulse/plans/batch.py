@@ -387,3 +387,13 @@ def window_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     c = classified(spark, data_dir)
     return reports.feed_daily_activity(c, first_posts(messages(spark, data_dir)))
+
+
+def feed_subscriber_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily low, high and last subscriber count per feed, over first copies."""
+    return reports.feed_subscriber_daily(dedup_posts(spark, data_dir))
+
+
+def post_fetch_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of posts first fetched long after creation, per feed."""
+    return reports.post_fetch_delay_daily(dedup_posts(spark, data_dir))
