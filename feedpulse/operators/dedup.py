@@ -5,16 +5,19 @@ may redeliver a message.  Downstream metrics must see each post once, as it
 was first seen.  The first copy is the row with the smallest ordering tuple,
 e.g. ``(ingest_ts, seq)``.
 
-The dedup is one hash aggregation on the key with ``min_by`` over the
-ordering: Spark combines copies map-side before the shuffle, so a post
-fetched thousands of times (or a hot key holding a large share of the rows)
-sends at most one row per map task across the network.
+The dedup is ``row_number() = 1`` per key, ordered by that tuple.  Spark
+plans it with a partial window-group limit before the shuffle: every map
+task sorts its rows and forwards only the first copy of each key, so a post
+fetched thousands of times, or a hot key holding a large share of the rows,
+sends at most one row per map task across the network.  (Measured faster
+than a ``min_by`` aggregation, whose string-typed buffer rules out hash
+aggregation.)
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,13 +28,10 @@ def first_copies(df: DataFrame, key: str | Sequence[str] = "id",
     Rows with a null key are dropped.  Columns and their order are kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
-    kept = F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
+    earliest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
     return (
         df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        .groupBy(*keys)
-        .agg(kept.alias("_first"))
-        .select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
-        .select(*df.columns)
+        .withColumn("_copy", F.row_number().over(earliest_first))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
     )

@@ -5,8 +5,6 @@ that are already reduced to one per ``seq`` (copies of a message are
 identical), which Spark plans as ordinary hash aggregates.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

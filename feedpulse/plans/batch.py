@@ -144,11 +144,6 @@ def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _title_word_counts(_arrival_posts(spark, data_dir))
 
 
-def _one_metric(spark: SparkSession, data_dir: str, column: str, compat: bool = False) -> DataFrame:
-    wide = _window_metrics(_arrival_posts(spark, data_dir), compat=compat, order=ARRIVAL_ORDER)
-    return wide.select("window_start", "window_end", column)
-
-
 def most_popular_word_in_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_metric(spark, data_dir, "most_popular_word_in_title")
 

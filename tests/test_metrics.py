@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedpulse.operators.metrics import assign_windows, window_metrics
+from feedpulse.operators.metrics import window_metrics
 from feedpulse.plans.flows import first_posts, window_metrics_of_messages
 from tests.helpers import T0, hand_window_rows, messages, ts
 

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedpulse.functions import tokenize
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts

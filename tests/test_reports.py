@@ -2,8 +2,6 @@
 
 import json
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.plans import batch
@@ -147,3 +145,16 @@ def test_post_key_profile(spark, small):
         for k, v in post.items():
             exp[(k, jtype(v))] = exp.get((k, jtype(v)), 0) + 1
     assert {(r.key_name, r.json_type): r.n_messages for r in prof.itertuples()} == exp
+
+
+def test_kafka_source_columns_map_to_records(spark):
+    from feedpulse.sources.kafka import from_kafka_source
+    # Rows shaped like Spark's Kafka source output, made up for the test.
+    src = spark.createDataFrame(
+        [(None, bytearray(b'{"message":"x","error":500}'), "posts.raw", 3, 41, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int")
+    rec = from_kafka_source(src)
+    assert rec.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
+    row = decode_records(rec).first()
+    assert (row.topic, row.kafka_partition, row.seq, row.value) == ("posts.raw", 3, 41, '{"message":"x","error":500}')
