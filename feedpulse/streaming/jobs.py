@@ -26,10 +26,12 @@ from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
 from feedpulse.sources.kafka import decode_records
 from feedpulse.streaming.first_copy import first_copies_stream, with_lateness
 from feedpulse.streaming.metrics import (
+    flag_metrics_stream,
+    title_word_counts_stream,
     window_metric_rows_stream,
+    window_metric_updates_stream,
     window_metrics_stream,
     window_post_counts_stream,
-    title_word_counts_stream,
 )
 
 # Default lateness allowance: landed rows may arrive days after ingest_ts.
@@ -169,10 +171,7 @@ def window_metrics_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
 def flag_metrics_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
                       seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """n_posts, shares, time gap and subscriber range per closed window."""
-    wide = window_metrics_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
-    return wide.select("window_start", "window_end", "n_posts", "percentage_18plus",
-                       "percentage_original_content", "minutes_since_last_post",
-                       "subscribers_since_last_stream")
+    return flag_metrics_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
 
 
 def post_counts_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
@@ -228,7 +227,7 @@ def start_metric_upsert(posts: DataFrame, target: str, checkpoint: str,
                         lateness: str = DEFAULT_LATENESS, seconds: int = DEFAULT_WINDOW_SECONDS,
                         trigger: dict | None = None) -> StreamingQuery:
     """Upsert each window's metric rows into ``target`` as they change."""
-    rows = window_metric_rows_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
+    rows = window_metric_updates_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
     w = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_batches(target)))
     if trigger:

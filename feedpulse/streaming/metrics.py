@@ -1,16 +1,20 @@
-"""Window metrics of a post stream in one stateful aggregation.
-
-A stream cannot join aggregated streams, so all seven metrics come out of
-one aggregation per window.  Titles are exploded with
-``posexplode_outer``: each post yields one row per token (one row if it has
-none), and the row at position 0 (or null) stands for the post itself in
-the per-post aggregates.  The top word, author and domain use
-``mode(..., deterministic=True)``, whose state is a frequency map per
-window and whose ties go to the smallest value; the time gap keeps the
-window's positive creation times.  State therefore grows with the posts of
-an open window and is dropped when the watermark closes it.
-
-The results equal the batch metrics of :mod:`feedpulse.operators.metrics`.
+"""Window metrics of a post stream.
+
+Two stateful pipelines, both closed by the watermark:
+
+* flags, shares, the time gap and the subscriber range come from one
+  windowed aggregation (:func:`flag_metrics_stream`); the time gap keeps
+  the window's positive creation times, so its state grows with the posts
+  of an open window;
+* the top word, author and domain are counted per (window, metric, value)
+  and the closed counts regrouped per window by a chained aggregation
+  (:func:`top_value_rows_stream`), so the state is spread over the
+  distinct values instead of held in one row per window.
+
+:func:`window_metrics_stream` computes all seven in one aggregation with
+``mode`` frequency maps instead; it serves update-mode jobs, which cannot
+chain aggregations.  All forms equal the batch metrics of
+:mod:`feedpulse.operators.metrics`.
 """
 
 from collections.abc import Sequence
@@ -18,10 +22,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions import tokenize
+from feedpulse.functions import number_text_sql, tokenize, tokenize_sql
 from feedpulse.operators.metrics import WIDE_COLUMNS, metrics_long
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS
 
+# The top-value metrics by their codes in the count table.
+_TOP_METRICS = ("most_popular_word_in_title", "most_frequent_author", "most_frequent_domain")
+_FLAG_METRICS = ("percentage_18plus", "percentage_original_content",
+                 "minutes_since_last_post", "subscribers_since_last_stream")
+
+
+def _window(time_col: str, seconds: int):
+    return F.window(time_col, f"{int(seconds)} seconds")
+
+
+def top_value_rows_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
+                          time_col: str = "ingest_ts") -> DataFrame:
+    """Most frequent word, author and domain per closed window, as long rows.
+
+    Every post adds a null item of each metric, so a window without tokens,
+    authors or domains still reports its null row.
+    """
+    items = (f"concat(transform(coalesce({tokenize_sql('title')}, CAST(array() AS ARRAY<STRING>)), "
+             f"t -> named_struct('m', 0, 'v', t)), "
+             f"array(named_struct('m', 0, 'v', CAST(NULL AS STRING)), "
+             f"named_struct('m', 1, 'v', author), named_struct('m', 2, 'v', domain)))")
+    long = posts.selectExpr(time_col, f"inline({items})")
+    counts = long.groupBy(_window(time_col, seconds).alias("window"), "m", "v") \
+        .agg(F.count("v").alias("n"))
+    best = counts.groupBy(F.window(F.window_time("window"), f"{int(seconds)} seconds").alias("w"), "m") \
+        .agg(F.expr("min_by(v, CASE WHEN v IS NOT NULL THEN named_struct('neg_n', -n, 'v', v) END)")
+             .alias("value"))
+    names = " ".join(f"WHEN {i} THEN '{name}'" for i, name in enumerate(_TOP_METRICS))
+    return best.selectExpr("w.start AS window_start", "w.end AS window_end",
+                           f"CASE m {names} END AS metric", "value")
+
+
+def flag_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
+                        time_col: str = "ingest_ts") -> DataFrame:
+    """n_posts, the two shares, the time gap and the subscriber range per window."""
+    agg = posts.groupBy(_window(time_col, seconds).alias("window")).agg(
+        F.expr("count(1) AS n_posts"),
+        F.expr("count_if(over_18) AS _n_adult"),
+        F.expr("count_if(is_original_content) AS _n_original"),
+        F.expr("max(subreddit_subscribers) AS _hi"),
+        F.expr("min(subreddit_subscribers) AS _lo"),
+        F.expr("collect_list(CASE WHEN created_utc > 0 THEN created_utc END) AS _times"),
+    )
+    newest = "sort_array(_times, false)"
+    return agg.selectExpr(
+        "window.start AS window_start", "window.end AS window_end", "n_posts",
+        "_n_adult / CAST(n_posts AS DOUBLE) * 100 AS percentage_18plus",
+        "_n_original / CAST(n_posts AS DOUBLE) * 100 AS percentage_original_content",
+        f"CAST(CASE WHEN size(_times) >= 2 THEN floor((element_at({newest}, 1) - "
+        f"element_at({newest}, 2)) / 60.0) ELSE 0 END AS BIGINT) AS minutes_since_last_post",
+        "CAST(coalesce(_hi - _lo, 0) AS BIGINT) AS subscribers_since_last_stream",
+    )
+
+
+def flag_metric_rows_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
+                            time_col: str = "ingest_ts") -> DataFrame:
+    """The four flag metrics per closed window, as long rows with text values."""
+    wide = flag_metrics_stream(posts, seconds, time_col)
+    values = ", ".join(
+        f"'{m}', {number_text_sql(m) if m.startswith('percentage') else f'CAST({m} AS STRING)'}"
+        for m in _FLAG_METRICS)
+    return wide.selectExpr("window_start", "window_end",
+                           f"stack({len(_FLAG_METRICS)}, {values}) AS (metric, value)")
+
 
 def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                           keys: Sequence[str] = (), time_col: str = "ingest_ts") -> DataFrame:
@@ -67,11 +135,20 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
 
 def window_metric_rows_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                               metrics: Sequence[str] | None = None) -> DataFrame:
-    """Long metric rows (window_start, window_end, metric, value) of a stream."""
-    long = metrics_long(window_metrics_stream(posts, seconds))
-    if metrics is not None:
-        long = long.where(F.col("metric").isin(*metrics))
-    return long
+    """Long metric rows (window_start, window_end, metric, value) of closed windows."""
+    wanted = set(metrics) if metrics is not None else set(_TOP_METRICS) | set(_FLAG_METRICS)
+    parts = []
+    if wanted & set(_FLAG_METRICS):
+        parts.append(flag_metric_rows_stream(posts, seconds))
+    if wanted & set(_TOP_METRICS):
+        parts.append(top_value_rows_stream(posts, seconds))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.where(F.col("metric").isin(*wanted))
+
+
+def window_metric_updates_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Long metric rows of every window, in one aggregation (for update mode)."""
+    return metrics_long(window_metrics_stream(posts, seconds))
 
 
 def window_post_counts_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
