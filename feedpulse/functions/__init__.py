@@ -33,6 +33,7 @@ from feedpulse.functions.time import (
     epoch_seconds_to_timestamp,
     number_text,
     number_text_sql,
+    utc_day,
     window_end,
     window_start,
 )
@@ -43,5 +44,5 @@ __all__ = [
     "field_sql", "json_type", "json_type_sql", "parse_json_text", "scalar_text",
     "scalar_text_sql", "sql_str", "text_to_bigint", "text_to_bigint_sql", "text_to_double",
     "text_to_double_sql", "SEPARATOR_CLASS", "tokenize", "tokenize_sql", "as_float32",
-    "epoch_seconds_to_timestamp", "number_text", "number_text_sql", "window_end", "window_start",
+    "epoch_seconds_to_timestamp", "number_text", "number_text_sql", "utc_day", "window_end", "window_start",
 ]

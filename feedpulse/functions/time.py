@@ -41,3 +41,8 @@ def number_text_sql(x: str) -> str:
 
 def number_text(x: str) -> Column:
     return F.expr(number_text_sql(x))
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({ts}) / 86400) AS INT))")

@@ -11,7 +11,7 @@ not by the number of posts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions import tokenize
+from feedpulse.functions import tokenize, utc_day
 
 # Report threshold: a word is a heavy hitter when it takes at least this
 # share of the day's word occurrences.
@@ -24,7 +24,7 @@ def daily_title_word_heavy_hitters(posts: DataFrame, phi: float = DEFAULT_PHI) -
     Output: day, word, n_est (the occurrence count), n_tokens (all word
     occurrences of the day).
     """
-    words = posts.select(F.to_date("ingest_ts").alias("day"),
+    words = posts.select(utc_day("ingest_ts").alias("day"),
                          F.explode(tokenize("title")).alias("word"))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_est"))
     totals = counts.groupBy("day").agg(F.sum("n_est").cast("bigint").alias("n_tokens"))
@@ -41,7 +41,7 @@ def daily_top_author(posts: DataFrame) -> DataFrame:
     Output: day, author (null when no post of the day has one), n_posts,
     n_authored.
     """
-    day = F.to_date("ingest_ts").alias("day")
+    day = utc_day("ingest_ts").alias("day")
     per_author = posts.groupBy(day, "author").agg(F.count(F.lit(1)).alias("n"))
     rank = F.when(F.col("author").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("author")))
     return per_author.groupBy("day").agg(

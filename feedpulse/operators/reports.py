@@ -8,7 +8,7 @@ identical), which Spark plans as ordinary hash aggregates.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions import json_type, window_end, window_start
+from feedpulse.functions import json_type, utc_day, window_end, window_start
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, STATUS_OK
 
 
@@ -72,7 +72,7 @@ def window_status_counts(classified: DataFrame,
 
 def feed_daily_activity(classified: DataFrame, first_posts: DataFrame) -> DataFrame:
     """Per (feed, UTC day): messages, ok messages, posts first seen."""
-    day = F.to_date(F.col("ingest_ts"))
+    day = utc_day("ingest_ts")
     msgs = classified.select("feed", day.alias("day"), "seq",
                              (F.col("status") == STATUS_OK).alias("_ok")).dropDuplicates()
     counts = msgs.groupBy("feed", "day").agg(
@@ -129,7 +129,7 @@ def feed_subscriber_daily(first_posts: DataFrame) -> DataFrame:
     """
     latest = F.expr("max_by(subreddit_subscribers, CASE WHEN subreddit_subscribers IS NOT NULL "
                     "THEN named_struct('t', ingest_ts, 's', seq) END)")
-    return first_posts.groupBy("feed", F.to_date("ingest_ts").alias("day")).agg(
+    return first_posts.groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.min("subreddit_subscribers").alias("min_subscribers"),
         F.max("subreddit_subscribers").alias("max_subscribers"),
@@ -147,7 +147,7 @@ def post_fetch_delay_daily(first_posts: DataFrame, late_after_seconds: int = 360
     """
     delay = F.expr("(unix_micros(ingest_ts) / 1e6) - created_utc")
     with_delay = first_posts.where(F.col("created_utc").isNotNull()) \
-        .select("feed", F.to_date("ingest_ts").alias("day"), delay.alias("_delay"))
+        .select("feed", utc_day("ingest_ts").alias("day"), delay.alias("_delay"))
     return with_delay.groupBy("feed", "day").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("_delay") > late_after_seconds).alias("n_late"),

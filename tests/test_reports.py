@@ -158,3 +158,13 @@ def test_kafka_source_columns_map_to_records(spark):
     assert rec.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     row = decode_records(rec).first()
     assert (row.topic, row.kafka_partition, row.seq, row.value) == ("posts.raw", 3, 41, '{"message":"x","error":500}')
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, small):
+    utc = sorted(batch.feed_daily_activity(spark, small).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(batch.feed_daily_activity(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
