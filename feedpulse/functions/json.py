@@ -112,36 +112,45 @@ def parse_json_text(text: str) -> Column:
 
 
 def field(v: str, path: str) -> Column:
+    """Column form of :func:`field_sql`."""
     return F.expr(field_sql(v, path))
 
 
 def json_type(v: str) -> Column:
+    """Column form of :func:`json_type_sql`."""
     return F.expr(json_type_sql(v))
 
 
 def scalar_text(v: str) -> Column:
+    """Column form of :func:`scalar_text_sql`, typing the value itself."""
     return F.expr(scalar_text_sql(v, json_type_sql(v)))
 
 
 def coerce_flag(v: str) -> Column:
+    """Column form of :func:`coerce_flag_sql`, typing the value itself."""
     return F.expr(coerce_flag_sql(v, json_type_sql(v)))
 
 
 def coerce_double(v: str) -> Column:
+    """Column form of :func:`coerce_double_sql`, typing the value itself."""
     return F.expr(coerce_double_sql(v, json_type_sql(v)))
 
 
 def coerce_bigint(v: str) -> Column:
+    """Column form of :func:`coerce_bigint_sql`, typing the value itself."""
     return F.expr(coerce_bigint_sql(v, json_type_sql(v)))
 
 
 def text_to_double(text: str) -> Column:
+    """Column form of :func:`text_to_double_sql`."""
     return F.expr(text_to_double_sql(text))
 
 
 def text_to_bigint(text: str) -> Column:
+    """Column form of :func:`text_to_bigint_sql`."""
     return F.expr(text_to_bigint_sql(text))
 
 
 def document_text(v: str) -> Column:
+    """Column form of :func:`document_value_sql`."""
     return F.expr(document_value_sql(v))

@@ -40,6 +40,7 @@ def number_text_sql(x: str) -> str:
 
 
 def number_text(x: str) -> Column:
+    """Column form of :func:`number_text_sql`."""
     return F.expr(number_text_sql(x))
 
 

@@ -66,10 +66,12 @@ BACKFILL_END = BACKFILL_START + dt.timedelta(seconds=173 * DEFAULT_WINDOW_SECOND
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses (seq, ingest_ts, feed, value) of a folder of tables."""
     return read_messages(spark, table_path(data_dir, "feed_messages"))
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses with their status and post VARIANT."""
     return classify(messages(spark, data_dir))
 
 
@@ -81,6 +83,7 @@ def source_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_forbidden_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed bodies minus null bodies and the exact compact 403 text."""
     return _drop_forbidden_literal(messages(spark, data_dir))
 
 
@@ -97,30 +100,37 @@ def ingest_responses(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TO
 
 
 def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus records as messages: UTF-8 text, record time, offset as seq."""
     return decode_records(read_topic_records(spark, table_path(data_dir, "topic_records")))
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every landed row: ok, malformed, api_error or no_post."""
     return _parse_responses(messages(spark, data_dir))
 
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose body is a JSON object."""
     return _drop_malformed(messages(spark, data_dir))
 
 
 def drop_api_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that are JSON objects but not 403 or 429 errors."""
     return _drop_api_errors(messages(spark, data_dir))
 
 
 def drop_postless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that carry a post (status ok)."""
     return _drop_postless(messages(spark, data_dir))
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed post fields of every ok row, repeats included."""
     return _extract_posts(classified(spark, data_dir))
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title words of every ok row."""
     return _title_tokens(_extract_posts(classified(spark, data_dir)))
 
 
@@ -137,22 +147,27 @@ def _arrival_posts(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WI
 
 
 def window_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-copy posts per non-empty 500-second arrival window."""
     return _window_post_counts(_arrival_posts(spark, data_dir))
 
 
 def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every title word per 500-second arrival window."""
     return _title_word_counts(_arrival_posts(spark, data_dir))
 
 
 def most_popular_word_in_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent title word per window (ties to the smallest)."""
     return _top_metric(spark, data_dir, "most_popular_word_in_title")
 
 
 def most_frequent_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent non-null author per window (ties to the smallest)."""
     return _top_metric(spark, data_dir, "most_frequent_author")
 
 
 def most_frequent_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent non-null link domain per window (ties to the smallest)."""
     return _top_metric(spark, data_dir, "most_frequent_domain")
 
 
@@ -172,18 +187,22 @@ def _flag_metric(spark: SparkSession, data_dir: str, column: str, compat: bool =
 
 
 def percentage_18plus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of posts marked adult per window, 0 to 100."""
     return _flag_metric(spark, data_dir, "percentage_18plus")
 
 
 def percentage_original_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of posts marked original content per window, 0 to 100."""
     return _flag_metric(spark, data_dir, "percentage_original_content")
 
 
 def subscribers_since_last_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of the subscriber count per window."""
     return _flag_metric(spark, data_dir, "subscribers_since_last_stream")
 
 
 def subscribers_since_last_stream_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original job's subscriber range per window (zero cases, first-post rule)."""
     return _flag_metric(spark, data_dir, "subscribers_since_last_stream", compat=True)
 
 
@@ -198,10 +217,12 @@ def _gap_metric(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:
 
 
 def minutes_since_last_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole minutes between the two newest creation times per window."""
     return _gap_metric(spark, data_dir, compat=False)
 
 
 def minutes_since_last_post_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original job's time gap per window, creation times as 32-bit floats."""
     return _gap_metric(spark, data_dir, compat=True)
 
 
@@ -222,6 +243,7 @@ def feed_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def six_hour_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven metrics over six-hour arrival windows."""
     return window_metrics(spark, data_dir, SIX_HOURS)
 
 
@@ -252,20 +274,24 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str,
 # -- heavy hitters -----------------------------------------------------------
 
 def approx_title_word_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words holding at least 0.1% of a UTC day's words, with exact counts."""
     return heavy_hitters.daily_title_word_heavy_hitters(dedup_posts(spark, data_dir))
 
 
 def approx_most_frequent_author_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent author per UTC day, with the day's post counts."""
     return heavy_hitters.daily_top_author(dedup_posts(spark, data_dir))
 
 
 # -- documents and archives --------------------------------------------------
 
 def post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive document of every distinct ok message."""
     return _post_documents(classified(spark, data_dir))
 
 
 def metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven metric documents per non-empty window, values as text."""
     return _metric_documents(window_metrics(spark, data_dir))
 
 
@@ -275,6 +301,7 @@ def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics job: seven metric documents per non-empty arrival window."""
     return metric_documents(spark, data_dir)
 
 
@@ -322,10 +349,12 @@ def topic_window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored post documents of a folder of tables."""
     return read_archived_posts(spark, table_path(data_dir, "archived_posts"))
 
 
 def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metric documents of a folder of tables."""
     return read_stored_metrics(spark, table_path(data_dir, "stored_metrics"))
 
 
@@ -346,40 +375,49 @@ def upsert_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids stored more than once, and whether their documents differ."""
     return reports.archive_duplicate_ids(archived_posts(spark, data_dir))
 
 
 def stored_metric_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows and metrics stored more than once, and whether the values differ."""
     return reports.stored_metric_conflicts(stored_metrics(spark, data_dir))
 
 
 def archive_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed post fields read back from the stored post documents."""
     return _archive_post_fields(archived_posts(spark, data_dir))
 
 
 # -- reports -----------------------------------------------------------------
 
 def message_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct messages per (feed, status)."""
     return reports.message_status_counts(classified(spark, data_dir))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-ok message once, with its status and raw body."""
     return reports.quarantine_messages(classified(spark, data_dir))
 
 
 def post_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ok messages carry each top-level post key with each JSON type."""
     return reports.post_key_profile(classified(spark, data_dir))
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post id: ok rows, distinct copies, first and last arrival."""
     return reports.repeat_report(_extract_posts(classified(spark, data_dir)))
 
 
 def window_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages per (500-second arrival window, status)."""
     return reports.window_status_counts(classified(spark, data_dir))
 
 
 def feed_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (feed, UTC day): messages, ok messages and posts first seen."""
     c = classified(spark, data_dir)
     return reports.feed_daily_activity(c, first_posts(messages(spark, data_dir)))
 

@@ -176,11 +176,13 @@ def flag_metrics_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
 
 def post_counts_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
                      seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Posts per closed window of the posts stream."""
     return window_post_counts_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
 
 
 def word_counts_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
                      seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Title word occurrences per closed window of the posts stream."""
     return title_word_counts_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
 
 
