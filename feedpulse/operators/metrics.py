@@ -28,9 +28,10 @@ optional extra keys such as the feed):
 All three outputs are hash-partitioned on the same keys, so joining them
 back together adds no shuffle.
 
-``compat=True`` reproduces two figures of the original stream job: creation
-times held as 32-bit floats in the time gap, and a subscriber range that is
-0 when either bound is 0 or when the window's first post lacks the count.
+``compat=True`` gives the legacy form of two figures, kept for continuity of
+stored series: creation times held as 32-bit floats in the time gap, and a
+subscriber range that is 0 when either bound is 0 or when the window's first
+post lacks the count.
 """
 
 from collections.abc import Sequence

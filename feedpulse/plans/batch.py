@@ -202,7 +202,7 @@ def subscribers_since_last_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def subscribers_since_last_stream_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's subscriber range per window (zero cases, first-post rule)."""
+    """The legacy subscriber range per window: 0 when a bound is 0 or the first post lacks the count."""
     return _flag_metric(spark, data_dir, "subscribers_since_last_stream", compat=True)
 
 
@@ -222,7 +222,7 @@ def minutes_since_last_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minutes_since_last_post_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's time gap per window, creation times as 32-bit floats."""
+    """The legacy time gap per window, creation times held as 32-bit floats."""
     return _gap_metric(spark, data_dir, compat=True)
 
 
@@ -233,7 +233,7 @@ def window_metrics(spark: SparkSession, data_dir: str,
 
 
 def window_metrics_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide metrics with the original job's gap and range figures."""
+    """The wide metrics with the legacy time-gap and subscriber-range figures."""
     return _window_metrics(_arrival_posts(spark, data_dir), compat=True, order=ARRIVAL_ORDER)
 
 
