@@ -9,7 +9,7 @@ from feedpulse.plans.flows import first_post_documents, first_posts, window_metr
 from feedpulse.operators.parse import classify
 from feedpulse.schema import MESSAGE_SCHEMA, POSTS_SCHEMA
 from feedpulse.streaming import jobs
-from tests.helpers import T0, hand_window_rows, listing, messages
+from tests.helpers import T0, hand_window_rows, listing, messages, ts
 
 NOW = {"availableNow": True}
 
@@ -98,3 +98,29 @@ def test_upsert_target_holds_latest_rows(spark, workdir):
     want = metric_documents(window_metrics_of_messages(messages(spark, rows)))
     cols = ["window_start", "window_end", "metric", "value"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def _closing_post(spark, at):
+    """A post row without id stamped at ``at``: it only moves event time on."""
+    return spark.range(1).selectExpr(
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" if f.name != "ingest_ts"
+          else f"CAST({at} AS TIMESTAMP) AS ingest_ts" for f in POSTS_SCHEMA.fields])
+
+
+def test_bounded_lateness_drops_rows_behind_the_watermark(spark, workdir):
+    on_time = [(1, T0 + 10, listing({"id": "a", "title": "on time"})),
+               (2, T0 + 900, listing({"id": "b", "title": "later"})),
+               (5, T0 + 90_000, listing({"id": "d", "title": "far"}))]
+    # Lands in a later batch with an arrival time a day behind the newest row.
+    late = [(3, T0 + 20, listing({"id": "c", "title": "late"}))]
+    posts_path = os.path.join(workdir, "posts")
+    out, ck = os.path.join(workdir, "metrics"), os.path.join(workdir, "ck")
+    chunks = [first_posts(messages(spark, on_time)), first_posts(messages(spark, late)),
+              _closing_post(spark, T0 + 100_000)]
+    for i, chunk in enumerate(chunks):
+        chunk.select(*POSTS_SCHEMA.fieldNames()).write.parquet(f"{posts_path}/chunk-{i}")
+        stream = jobs.read_posts_stream(spark, f"{posts_path}/chunk-*")
+        _run(jobs.post_counts_rows(stream, lateness="10 minutes"), out, ck)
+    counts = {r.window_start: r.n_posts for r in spark.read.parquet(out).collect()}
+    assert counts[ts(T0)] == 1  # the late post c was dropped
+    assert counts[ts(T0 + 500)] == 1
