@@ -34,3 +34,21 @@ def test_dedup_within_horizon_forgets_old_ids(spark, workdir):
     # The repeat within the horizon is dropped; once the horizon has passed,
     # the id is forgotten and a new copy is written again.
     assert titles == [("x", "one"), ("x", "three"), ("y", "y")]
+
+
+def test_recommended_settings_are_accepted(spark):
+    from feedpulse.settings import recommended_settings
+    settings = recommended_settings(shuffle_partitions=64)
+    assert settings["spark.sql.shuffle.partitions"] == "64"
+    runtime = {k: v for k, v in settings.items() if k != "spark.ui.enabled"}
+    before = {k: spark.conf.get(k, None) for k in runtime}
+    try:
+        for key, value in runtime.items():
+            spark.conf.set(key, value)
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
