@@ -35,3 +35,14 @@ def read_documents(spark: SparkSession, target: str, schema: T.StructType, fmt:
                    options: dict | None = None) -> DataFrame:
     """Read an archive folder back with a declared schema."""
     return spark.read.schema(schema).format(fmt).options(**(options or {})).load(target)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    Cuts the lineage: later steps start from files that outlive a lost
+    executor, and the rows are computed once however often they are read.
+    """
+    target = fresh_target(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
