@@ -83,10 +83,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` with all input columns, the measurements and ``failed_rules`` (one bit per rule)."""
+    """``row`` with all input columns, the measurements and ``failed_rules`` (one bit per rule).
+
+    The rows come out of a generator, below which no filter on the ledger is
+    pushed; there it would measure every text again for each rule.
+    """
     bits = " | ".join(f"CASE WHEN {fails} THEN {1 << bit}L ELSE 0L END"
                       for bit, fails in enumerate(RULES.values()))
-    return measured(docs, text).selectExpr("*", f"{bits} AS failed_rules")
+    return measured(docs, text).selectExpr(f"inline(array(struct(*, {bits} AS failed_rules)))")
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
