@@ -32,7 +32,8 @@ UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-WINDOWS_PER_LANGUAGE = 1500
+# Spark cuts a top list of up to 1000 rows before its shuffle.
+WINDOWS_PER_LANGUAGE = 1000
 # Passes over the training windows, and the fewest steps whatever their number.
 EPOCHS, LEAST_STEPS = 8, 600
 TRAINING_CHARS = 400
