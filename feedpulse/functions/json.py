@@ -99,8 +99,8 @@ def document_value_sql(v: str) -> str:
     return (f"CASE WHEN {s} = 'VOID' THEN CAST(NULL AS VARIANT) "
             f"WHEN {s} = 'STRING' OR startswith({s}, 'ARRAY') THEN {v} "
             f"WHEN startswith({s}, 'OBJECT') THEN CAST(to_json({v}) AS VARIANT) "
-            f"WHEN {s} = 'DOUBLE' AND {d} = floor({d}) AND abs({d}) < 9.0e15 "
-            f"THEN CAST(CAST(CAST({d} AS BIGINT) AS STRING) AS VARIANT) "
+            f"WHEN {s} = 'DOUBLE' AND {d} % 1 = 0 "
+            f"THEN CAST(format_string('%.0f', {d} + 0D) AS VARIANT) "
             f"ELSE CAST(variant_get({v}, '$', 'string') AS VARIANT) END")
 
 

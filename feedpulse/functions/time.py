@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds beyond this magnitude are not valid timestamps.
-_MAX_EPOCH_SECONDS = 2.0e11
+# The largest epoch seconds that a TIMESTAMP, in 64-bit microseconds, can hold.
+_MAX_EPOCH_SECONDS = 9.2e12
 
 
 def window_start(ts: Column, seconds: int) -> Column:

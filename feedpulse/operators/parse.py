@@ -50,6 +50,10 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def _ends_in_brace(value_col: str) -> str:
+    return f"endswith(trim(TRAILING ' \\t\\n\\r' FROM {_q(value_col)}), '}}')"
+
+
 def status_sql(value_col: str, parsed: str = "_json") -> str:
     """SQL of the status of a body ``value_col`` parsed into ``parsed``."""
     msg, err = field_sql(parsed, "$.message"), field_sql(parsed, "$.error")
@@ -77,8 +81,14 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     # The parsed body comes out of a one-row generator: filters on the status
     # stop at the generator instead of being pushed below it, where Spark
     # would inline (and so repeat) the parse for every reference.
-    parsed = df.selectExpr(
-        *cols, f"inline_outer(array(named_struct('_json', try_parse_json({_q(value_col)}))))")
+    # The parser stops after the first value.  Inside a list, whatever follows
+    # the body shows: as a second element, or as a body that ends otherwise.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last one wins
+    listed = df.selectExpr(
+        *cols, f"inline_outer(array(named_struct('_list', try_parse_json(concat('[', {_q(value_col)}, ']')))))")
+    parsed = listed.selectExpr(
+        *cols, f"CASE WHEN variant_get(_list, '$[1]', 'variant') IS NULL AND {_ends_in_brace(value_col)} "
+               "THEN variant_get(_list, '$[0]', 'variant') END AS _json")
     with_status = parsed.selectExpr(*cols, "_json", f"{status_sql(value_col)} AS status")
     return with_status.selectExpr(
         *cols, "status",
@@ -120,7 +130,7 @@ def drop_postless(messages: DataFrame) -> DataFrame:
 
 
 # The read post fields and how each is coerced.
-_FIELD_COERCIONS = (
+FIELD_COERCIONS = (
     ("id", scalar_text_sql),
     ("title", scalar_text_sql),
     ("over_18", coerce_flag_sql),
@@ -141,11 +151,11 @@ def post_fields(df: DataFrame, keep, post_col: str = "post") -> DataFrame:
     """
     kept = [_q(c) for c in keep]
     looked_up = df.selectExpr(*kept, *[f"{field_sql(_q(post_col), '$.' + name)} AS _v_{name}"
-                                       for name, _ in _FIELD_COERCIONS])
-    typed = looked_up.selectExpr(*kept, *[e for name, _ in _FIELD_COERCIONS
+                                       for name, _ in FIELD_COERCIONS])
+    typed = looked_up.selectExpr(*kept, *[e for name, _ in FIELD_COERCIONS
                                           for e in (f"_v_{name}", f"{json_type_sql(f'_v_{name}')} AS _t_{name}")])
     return typed.selectExpr(*kept, *[f"{fn(f'_v_{name}', f'_t_{name}')} AS {name}"
-                                     for name, fn in _FIELD_COERCIONS])
+                                     for name, fn in FIELD_COERCIONS])
 
 
 def extract_posts(classified: DataFrame, keep=("seq", "ingest_ts", "feed")) -> DataFrame:

@@ -340,11 +340,8 @@ def topic_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven metric documents per 500-second window of bus record time."""
-    from feedpulse.operators.dedup import first_copies
-    from feedpulse.plans.flows import RECORD_ORDER
-    posts = _extract_posts(_topic_classified(spark, data_dir),
-                           keep=("seq", "ingest_ts", "kafka_partition"))
-    first = first_copies(posts, "id", RECORD_ORDER)
+    from feedpulse.plans.flows import RECORD_ORDER, first_typed_posts
+    first = first_typed_posts(_topic_classified(spark, data_dir), ("seq", "ingest_ts", "kafka_partition"), RECORD_ORDER)
     return _metric_documents(_window_metrics(assign_windows(first)))
 
 

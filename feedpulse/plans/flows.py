@@ -14,7 +14,7 @@ from feedpulse.functions import epoch_seconds_to_timestamp
 from feedpulse.operators.dedup import first_copies
 from feedpulse.operators.documents import metric_documents, post_document
 from feedpulse.operators.metrics import assign_windows, window_metrics
-from feedpulse.operators.parse import classify, extract_posts
+from feedpulse.operators.parse import FIELD_COERCIONS, classify, extract_posts
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, STATUS_OK
 
 # Arrival order of feed messages: the first copy is the smallest tuple.
@@ -27,8 +27,22 @@ RECORD_ORDER = ("ingest_ts", "kafka_partition", "seq")
 def first_posts(messages: DataFrame, keep: Sequence[str] = ("seq", "ingest_ts", "feed"),
                 order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The first copy of every post id, with its typed fields."""
-    posts = extract_posts(classify(messages), keep=keep)
-    return first_copies(posts, "id", order)
+    return first_typed_posts(classify(messages), keep, order)
+
+
+def first_typed_posts(classified: DataFrame, keep: Sequence[str],
+                      order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The first copy of every post id of classified messages, with its typed fields.
+
+    The read fields cross the shuffle as they are, in one small VARIANT, and
+    get their types afterwards, once per post.  Column pruning cannot cut the
+    VARIANT, so all metrics computed from the result share one scan, one parse
+    and one shuffle, whichever fields each of them reads.
+    """
+    read = ", ".join(f"'{c}', variant_get(post, '$.{c}', 'variant')" for c, _ in FIELD_COERCIONS)
+    slim = classified.where(F.col("status") == STATUS_OK).selectExpr(
+        *keep, "status", "variant_get(post, '$.id', 'string') AS _id", f"to_variant_object(named_struct({read})) AS post")
+    return extract_posts(first_copies(slim, "_id", order), keep=keep)
 
 
 def posts_by_arrival(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,

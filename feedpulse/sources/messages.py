@@ -26,19 +26,13 @@ def _reader(spark: SparkSession, schema: T.StructType, fmt: str, options: dict |
 
 
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread rows over at least ``min_partitions`` tasks when the scan gives fewer.
+    """Hash-spread rows over ``min_partitions`` tasks, if the caller asks for it.
 
-    Parsing the bodies is the costly step and runs in the scan's tasks.  A
-    few large unsplittable files would leave most cores idle, so such a
-    small scan is spread by ``key`` first (deterministic under retries).
-    A scan of many files is left alone: spreading it would only add a
-    shuffle of the raw bodies.
+    Parsing the bodies is the costly step and runs in the scan's tasks.  A few
+    large files that cannot be split leave most cores idle; spreading them
+    pays for a shuffle of the raw bodies.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, key)
+    return df.repartition(min_partitions, key) if min_partitions else df
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -64,7 +58,7 @@ def read_topic_records(spark: SparkSession, path: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     """Landed message-bus records with the Kafka record columns."""
     records = _reader(spark, TOPIC_RECORD_SCHEMA, fmt, options).load(path)
-    return spread(records, "kafka_offset")
+    return records
 
 
 def read_topic_record_stream(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -3,7 +3,8 @@
 import pytest
 
 from feedpulse.operators.metrics import window_metrics
-from feedpulse.plans.flows import first_posts, window_metrics_of_messages
+from feedpulse.plans import batch
+from feedpulse.plans.flows import first_posts, posts_by_creation, window_metrics_of_messages
 from tests.helpers import T0, hand_window_rows, messages, ts
 
 EXPECTED = {
@@ -111,3 +112,19 @@ def test_created_time_windows(spark):
     # Post f has no creation time; every other first copy lands by created_utc.
     assert sum(r.n_posts for r in got) == 6
     assert {r.window_start for r in got} == {ts(T0 - 500), ts(T0), ts(T0 + 1000)}
+
+
+@pytest.mark.parametrize("job", ["window_metrics", "topic_window_metrics_job"])
+def test_one_scan_of_many_files(spark, small, workdir, job):
+    for name in ("feed_messages", "topic_records"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(12).write.parquet(f"{workdir}/{name}.parquet")
+    df = getattr(batch, job)(spark, workdir)
+    assert df.count() == getattr(batch, job)(spark, small).count()
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+
+
+def test_creation_times_in_milliseconds_stay(spark):
+    posts = spark.createDataFrame([("a", 1748736000000.0), ("b", 1e300)], "id string, created_utc double")
+    assert posts_by_creation(posts).count() == 1

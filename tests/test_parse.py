@@ -5,6 +5,7 @@ import json
 import pytest
 
 from feedpulse.functions import tokenize
+from feedpulse.operators.documents import post_document
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts
 from tests.helpers import listing, messages
 
@@ -90,3 +91,18 @@ def test_only_first_child_is_read(spark):
                                              {"data": {"id": "two", "title": "y"}}]}})
     rows = extract_posts(classify(messages(spark, [(1, 0, body)]))).collect()
     assert [(r.id, r.title) for r in rows] == [("one", "x")]
+
+
+def test_trailing_text_and_repeated_keys(spark):
+    # Made-up bodies: a good listing, the same with text after it, and one with a repeated key.
+    good = '{"data":{"children":[{"data":{"id":"a","score":1}}]}}'
+    bodies = [good, good + " \n", good + " trailing", good + good, good + "]", good.replace('"id":"a"', '"id":"a","id":"b"')]
+    rows = classify(spark.createDataFrame(list(enumerate(bodies)), "seq long, value string")).orderBy("seq")
+    assert [r.status for r in rows.select("status").collect()] == ["ok", "ok", "malformed", "malformed", "malformed", "ok"]
+    assert rows.selectExpr("variant_get(post, '$.id', 'string') AS id").collect()[5].id == "b"
+
+
+def test_large_whole_numbers(spark):
+    posts = spark.range(1).selectExpr("parse_json('{\"a\":1e16,\"b\":1e20,\"c\":-0.0,\"d\":2.5}') AS post")
+    text = posts.select(post_document("post")).first()[0]
+    assert json.loads(text) == {"a": "10000000000000000", "b": "100000000000000000000", "c": "0", "d": "2.5"}

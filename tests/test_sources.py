@@ -8,14 +8,13 @@ from feedpulse.streaming import jobs
 from tests.helpers import T0, listing, messages
 
 
-def test_small_scan_is_spread_and_many_files_are_not(spark, small, workdir):
-    one_file = read_messages(spark, table_path(small, "feed_messages"), min_partitions=6)
-    assert one_file.rdd.getNumPartitions() == 6
-    many = os.path.join(workdir, "many")
-    spark.read.parquet(table_path(small, "feed_messages")).repartition(7).write.parquet(many)
-    scan = spark.read.schema(MESSAGE_SCHEMA).parquet(many)
-    assert spread(scan, "seq", min_partitions=3) is scan
-    assert read_messages(spark, many, min_partitions=3).count() == scan.count()
+def test_scans_are_spread_on_request(spark, small):
+    path = table_path(small, "feed_messages")
+    scan = read_messages(spark, path)
+    assert spread(scan, "seq") is scan
+    asked = read_messages(spark, path, min_partitions=5)
+    assert "REPARTITION_BY_NUM" in asked._jdf.queryExecution().executedPlan().toString()
+    assert asked.count() == scan.count()
 
 
 def test_dedup_within_horizon_forgets_old_ids(spark, workdir):
