@@ -22,10 +22,10 @@ the pigeonhole principle over a partition of the universe of shingles:
 Documents with equal sets are one class and take part once.  The sets that
 share a segment are not compared pair by pair but with the one that meets most
 others, the pivot.  Two sets that are both similar to the pivot are joined
-already.  If one of them is not, the two have to share shingles outside the
-pivot as well, unless the other is the smaller one by enough; so further pairs
-are looked up by such shingles or, in that case, by size.  A group of many
-copies thus costs a multiple of its size, not its square.
+already.  If one of them is not, the two must differ from the pivot in some of
+the same shingles, so further pairs are looked up by such shingles, rare ones
+first.  A group of many copies thus costs a multiple of its size, not its
+square.
 
 A word is a run of characters other than ASCII white space; A-Z are compared
 in lower case.  A text of fewer than five words is one shingle.  A null or
@@ -194,44 +194,49 @@ def _shingle_arrays(docs: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their shingles x and y, how many are common, and whether the sets are similar."""
+    """Pairs (a, b) with their sizes, ``apart``, the shingles that only one has, and whether the sets are similar."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     return (pairs.join(left, "a").join(right, "b")
-            .selectExpr("a", "b", "x", "y", "size(array_intersect(x, y)) AS common")
-            .selectExpr("*", f"{OF} * common >= {SIMILAR} * (size(x) + size(y) - common) AS similar"))
-
-
-def _beyond_pivots(compared: DataFrame) -> DataFrame:
-    """pivot, doc, its size and verdict, ``small`` and ``outside`` for sets around a pivot that splits them.
-
-    Similar sets share three quarters of the larger one at least.  What a set
-    has in common with the pivot cannot be all of that, unless the other set
-    has at most ``small`` shingles.  Else they share shingles outside the
-    pivot: by how many a set knows, and all but the last so many, in an order
-    common to all sets, are enough to meet at the first one.
+            .selectExpr("a", "b", "size(x) AS size_a", "size(y) AS size_b",
+                        "concat(array_except(x, y), array_except(y, x)) AS apart")
+            .selectExpr("*", f"{OF + SIMILAR} * size(apart) <= {OF - SIMILAR} * (size_a + size_b) AS similar"))
+
+
+def _around_pivots(compared: DataFrame) -> DataFrame:
+    """pivot, doc, the number of shingles ``apart``, and by which of them, rarest first, similar sets meet.
+
+    Let D be the shingles that only one of a set and its pivot has.  Two
+    similar sets differ in few shingles.  If one of them is far from the
+    pivot, its D is large, so the two must have a part of their D in common.
+    A set shares at least ``t`` of them with any similar set that is far from
+    the pivot, and a far set shares at least ``u`` with any similar set.  In
+    an order common to all sets around the pivot, the first common shingle is
+    therefore among the first |D| - t + 1 of the one (``any_set``) and the
+    first |D| - u + 1 of the other (``far_set``).
     """
+    total, rest = OF + SIMILAR, OF - SIMILAR
     split = compared.where("NOT similar").select("a").distinct()
-    least = f"greatest(1, ceil({SIMILAR} * size(y) / {OF}) - common)"
-    return (compared.join(split, "a", "left_semi")
-            .selectExpr("a AS pivot", "b AS doc", "size(y) AS size", "similar",
-                        f"CASE WHEN NOT similar THEN {OF + SIMILAR} * common DIV {SIMILAR} - size(y) END AS small",
-                        "array_except(y, x) AS outside", f"CAST(CASE WHEN similar THEN 1 ELSE {least} END AS INT) AS shared")
-            .selectExpr("* EXCEPT (outside, shared)",
-                        "slice(outside, 1, greatest(0, size(outside) - shared + 1)) AS outside"))
+    t = f"({rest} * (size_a - size_b) + {total} * size(apart) + {2 * total}) DIV {2 * total}"
+    u = f"({total} * size(apart) - {rest} * (size_a + size_b) + {2 * OF - 1}) DIV {2 * OF}"
+    single = compared.join(split, "a", "left_semi").selectExpr(
+        "a AS pivot", "b AS doc", "size(apart) AS n", f"size(apart) - {t} + 1 AS any_first",
+        f"IF(similar, 0, size(apart) - {u} + 1) AS far_first", "explode(apart) AS shingle")
+    shared = single.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Shingles of one set alone come first in the order and meet nothing.
+    return (single.join(shared, ["pivot", "shingle"]).groupBy("pivot", "doc", "n", "any_first", "far_first")
+            .agg(F.expr("sort_array(collect_list(struct(sets, shingle))).shingle").alias("found"))
+            .selectExpr("pivot", "doc", "slice(found, 1, CAST(greatest(0, any_first - n + size(found)) AS INT)) AS any_set",
+                        "slice(found, 1, CAST(greatest(0, far_first - n + size(found)) AS INT)) AS far_set"))
 
 
 def _further_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) around the same pivot that are still apart and may be similar."""
-    apart = around.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+    """Pairs (a, b) around the same pivot that are still in different groups and may be similar."""
+    known = around.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
-    by_shingle = apart.selectExpr("pivot", "doc", "component", "explode(outside) AS shingle")
-    other = by_shingle.selectExpr("pivot", "shingle", "doc AS other", "component AS its")
-    meeting = by_shingle.join(other, ["pivot", "shingle"]).where("doc < other AND component != its")
-    smaller = apart.selectExpr("pivot", "doc AS other", "component AS its", "size AS its_size")
-    within = apart.where("NOT similar").join(smaller, "pivot").where(
-        f"its_size <= small AND {OF} * its_size >= {SIMILAR} * size AND component != its")
-    return meeting.select("doc", "other").unionByName(within.select("doc", "other")).select(
+    far = known.selectExpr("pivot", "doc", "component", "explode(far_set) AS shingle")
+    other = known.selectExpr("pivot", "doc AS other", "component AS its", "explode(any_set) AS shingle")
+    return far.join(other, ["pivot", "shingle"]).where("component != its").select(
         F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
@@ -242,8 +247,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     known = stored(shingle_sets(docs), "shingle-sets")
     classes = stored(known.where("n_shingles > 0").groupBy("set_id", "set_check").agg(
-F.min("doc_id").alias("first")),
-                     "set-classes")
+        F.min("doc_id").alias("first")), "set-classes")
 
     by_signature = Window.partitionBy("signature")
     met = (set_signatures(docs.select("text"))
@@ -261,9 +265,9 @@ F.min("doc_id").alias("first")),
 
     pivots = members.groupBy("signature").agg(F.min_by("doc", F.struct(-F.col("n"), "doc")).alias("a"))
     to_pivots = members.join(pivots, "signature").where("doc != a").select("a", F.col("doc").alias("b")).distinct()
-    compared = _compared(to_pivots, sets)
-    links = stored(compared.where("similar").select("a", "b"), "similar-pairs")
-    around = stored(_beyond_pivots(compared), "sets-around-pivots")
+    compared = stored(_compared(to_pivots, sets), "compared-with-pivots")
+    links = compared.where("similar").select("a", "b")
+    around = stored(_around_pivots(compared), "sets-around-pivots")
     pairs = stored(_further_pairs(around, connected_components(links)), "further-pairs")
     groups = connected_components(links.unionByName(_compared(pairs, sets).where("similar").select("a", "b")))
 
