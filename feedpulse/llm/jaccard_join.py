@@ -168,19 +168,23 @@ def set_signatures(docs: DataFrame) -> DataFrame:
     def run(batches):
         seen = set()
         for batch in batches:
+            rows, found = [], []
             for text in batch.column(0):
                 s = shingles(text.as_py())
                 set_id = _set_ids(s)[0]
                 if len(s) and set_id not in seen:
                     seen.add(set_id)
-                    for band, found, required in signatures(s):
-                        n = len(found)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(found.view(np.int64)), pa.array(np.full(n, set_id)),
-                             pa.array(np.full(n, band, np.int64)), pa.array(np.full(n, required, np.int64))],
-                            ["signature", "set_id", "band", "required"])
+                    for band, of_band, required in signatures(s):
+                        rows.append((set_id, band, required))
+                        found.append(of_band.view(np.int64))
+            if rows:
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int64)
+                lists = pa.LargeListArray.from_arrays(ends, np.concatenate(found)).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in zip(*rows, strict=True)), lists],
+                                                 ["set_id", "band", "required", "signatures"])
     return docs.selectExpr("CAST(text AS STRING) AS text").mapInArrow(
-        run, "signature long, set_id long, band long, required long")
+        run, "set_id long, band long, required long, signatures array<long>").selectExpr(
+        "explode(signatures) AS signature", "set_id", "band", "required")
 
 
 def _shingle_arrays(docs: DataFrame) -> DataFrame:
@@ -203,6 +207,23 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .selectExpr("*", f"{OF + SIMILAR} * size(apart) <= {OF - SIMILAR} * (size_a + size_b) AS similar"))
 
 
+def _pairs_with_pivots(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a pivot and a set that it has to be compared with.
+
+    The pivot of a signature is the set with most shared signatures.  A set
+    has to share ``required`` of its ``n`` signatures with any similar set.  In
+    an order common to all, the first signature that both have is therefore
+    among the first n - required + 1 of each.  The order puts the pivots with
+    most signatures first, which leaves a set with few pivots.
+    """
+    pivots = members.groupBy("signature").agg(F.min(F.struct((-F.col("n")).alias("rank"), F.col("doc").alias("a"))).alias("pivot"))
+    in_order = Window.partitionBy("band", "doc").orderBy("pivot", "signature")
+    first = (members.join(pivots, "signature").withColumn("place", F.row_number().over(in_order))
+             .where("place <= n - required + 1").select("signature", "pivot.a", F.col("doc").alias("b")))
+    several = first.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    return first.join(several, "signature", "left_semi").where("a != b").select("a", "b").distinct()
+
+
 def _around_pivots(compared: DataFrame) -> DataFrame:
     """pivot, doc, the number of shingles ``apart``, and by which of them, rarest first, similar sets meet.
 
@@ -255,16 +276,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
            .where("low != high").drop("low", "high"))
     met = stored(met, "shared-signatures").distinct()
     enough = (met.groupBy("band", "set_id").agg(F.count(F.lit(1)).alias("n"), F.max("required").alias("required"))
-              .where("n >= required").select("band", "set_id", "n"))
-    members = stored(met.join(enough, ["band", "set_id"]).join(classes, "set_id")
-                     .select("signature", F.col("first").alias("doc"), "n"), "signature-members")
+              .where("n >= required").select("band", "set_id", "n", "required"))
+    members = (met.drop("required").join(enough, ["band", "set_id"]).join(classes, "set_id")
+               .select("signature", "band", F.col("first").alias("doc"), "n", "required"))
+    to_pivots = stored(_pairs_with_pivots(stored(members, "signature-members")), "pairs-with-pivots")
 
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text").join(
-        members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        to_pivots.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(_shingle_arrays(texts), "shingle-arrays")
-
-    pivots = members.groupBy("signature").agg(F.min_by("doc", F.struct(-F.col("n"), "doc")).alias("a"))
-    to_pivots = members.join(pivots, "signature").where("doc != a").select("a", F.col("doc").alias("b")).distinct()
     compared = stored(_compared(to_pivots, sets), "compared-with-pivots")
     links = compared.where("similar").select("a", "b")
     around = stored(_around_pivots(compared), "sets-around-pivots")
