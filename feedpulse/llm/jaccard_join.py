@@ -55,6 +55,9 @@ SIMILAR, OF = 3, 4
 # What one signature of a single shingle costs, in signatures: common lines
 # make it match by chance.
 SINGLE_COST = 4
+# Similar sets share this part of their signatures at least, so that long
+# texts with a few common passages are not compared.
+LEAST_SHARED = 1 / 20
 # In this partition practically every shingle has a segment to itself.
 FINEST = 1 << 40
 
@@ -88,7 +91,7 @@ def most_differences(size: int, largest: int) -> int:
 def band_plan(low: int) -> tuple[int, bool]:
     """Segments for sets of ``low`` to 2 * ``low`` - 1 shingles, and whether to index one-deletion neighbourhoods."""
     high, middle = 2 * low - 1, 1.5 * low
-    needed = most_differences(high, high * OF // SIMILAR) + 4 + math.sqrt(high) / 3
+    needed = most_differences(high, high * OF // SIMILAR) + 4 + high * LEAST_SHARED
 
     def filled(size: float, segments: int, shingles_in: int) -> float:
         """Expected segments with at least one or two shingles."""
