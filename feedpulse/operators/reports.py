@@ -5,7 +5,7 @@ that are already reduced to one per ``seq`` (copies of a message are
 identical), which Spark plans as ordinary hash aggregates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json_type, utc_day, window_end, window_start
@@ -153,3 +153,29 @@ def post_fetch_delay_daily(first_posts: DataFrame, late_after_seconds: int = 360
         F.count_if(F.col("_delay") > late_after_seconds).alias("n_late"),
         F.floor(F.max("_delay") / 60).cast("bigint").alias("max_delay_minutes"),
     )
+
+
+def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS,
+                  block: int = 1 << 18) -> DataFrame:
+    """Per (feed, UTC day): messages, late ones, and the allowance in seconds that leaves none late.
+
+    A message is late if one that landed before it (smaller seq) has an
+    arrival time at or after the end of its window plus ``allowance``.  The
+    newest arrival time so far is taken in two steps, within blocks of seq
+    numbers and over the blocks, so that only one row per block is ordered
+    in a single task.
+    """
+    slim = one_per_seq(messages.select("seq", "feed", "ingest_ts")).selectExpr(
+        "seq", "feed", "ingest_ts", "unix_micros(ingest_ts) AS at", f"seq DIV {block} AS block")
+    so_far = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slim.groupBy("block").agg(F.max("at").alias("newest")).select(
+        "block", F.max("newest").over(so_far).alias("earlier"))
+    before = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    micros = seconds * 1_000_000
+    behind = (slim.withColumn("newest", F.max("at").over(before)).join(earlier, "block")
+              .withColumn("behind", F.expr(f"greatest(newest, earlier) - (floor(at / {micros}) + 1) * {micros}")))
+    return behind.groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.coalesce(F.col("behind") >= allowance * 1_000_000, F.lit(False))).alias("n_late"),
+        F.expr("CAST(coalesce(max(IF(behind >= 0, behind DIV 1000000 + 1, 0)), 0) AS BIGINT)").alias("needed_allowance_s"),
+    )

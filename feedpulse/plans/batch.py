@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import heavy_hitters, reports
 from feedpulse.operators.archive import merge_post_archive as _merge_archive
 from feedpulse.operators.archive import new_post_documents, upsert_metric_documents
+from feedpulse.operators.dedup import first_copies
 from feedpulse.operators.documents import archive_post_fields as _archive_post_fields
 from feedpulse.operators.documents import metric_documents as _metric_documents
 from feedpulse.operators.documents import post_documents as _post_documents
@@ -371,6 +372,17 @@ def upsert_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_metric_documents(stored_metrics(spark, data_dir), fresh)
 
 
+def compact_post_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the post archive with the first stored document of every post only; read it back.
+
+    ``target`` defaults to a new folder under the session's checkpoint folder.
+    """
+    target = target or fresh_target(spark, "compact-post-archive")
+    kept = first_copies(archived_posts(spark, data_dir), "id", ("archived_at", "object_id"))
+    append_documents(kept, target, "parquet")
+    return read_documents(spark, target, kept.schema, "parquet")
+
+
 def archive_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids stored more than once, and whether their documents differ."""
     return reports.archive_duplicate_ids(archived_posts(spark, data_dir))
@@ -427,3 +439,8 @@ def feed_subscriber_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_fetch_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of posts first fetched long after creation, per feed."""
     return reports.post_fetch_delay_daily(dedup_posts(spark, data_dir))
+
+
+def late_landing_report(spark: SparkSession, data_dir: str, allowance: int = 3600) -> DataFrame:
+    """Daily counts of messages that landed after their window had closed, to size the streaming lateness."""
+    return reports.late_landings(messages(spark, data_dir), allowance)

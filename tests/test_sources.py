@@ -1,8 +1,11 @@
 """Readers: scan spreading and the bounded-state dedup stream."""
 
 import os
+from unittest.mock import MagicMock
 
+from feedpulse.operators.reports import late_landings
 from feedpulse.schema import MESSAGE_SCHEMA
+from feedpulse.sources.kafka import read_kafka, start_kafka
 from feedpulse.sources.messages import read_messages, spread, table_path
 from feedpulse.streaming import jobs
 from tests.helpers import T0, listing, messages
@@ -51,3 +54,25 @@ def test_recommended_settings_are_accepted(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_kafka_options_are_passed(spark):
+    """No broker is needed: stand-ins record what the source and sink are given."""
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    read_kafka(session, "host:1", "posts", {"startingOffsets": "earliest"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert [c.args for c in reader.option.call_args_list] == [("kafka.bootstrap.servers", "host:1"), ("subscribe", "posts")]
+    reader.options.assert_called_once_with(startingOffsets="earliest")
+    records = MagicMock()
+    writer = records.select.return_value.writeStream.format.return_value
+    writer.option.return_value = writer
+    start_kafka(records, "host:1", "/shared/checkpoint")
+    assert ("checkpointLocation", "/shared/checkpoint") in [c.args for c in writer.option.call_args_list]
+
+
+def test_late_landings_do_not_depend_on_blocks(spark, small):
+    landed = read_messages(spark, table_path(small, "feed_messages"))
+    whole, split = (sorted(map(tuple, late_landings(landed, block=b).collect())) for b in (1 << 18, 7))
+    assert whole == split and any(n_late for _, _, _, n_late, _ in whole)
