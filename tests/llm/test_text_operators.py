@@ -73,6 +73,28 @@ def test_similar_groups(spark, docs, texts):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies(spark):
+    """Made-up copies of one text with one to nine changed words, so that many fall just below the threshold."""
+    rng = random.Random(8)
+    base = passage(9, 150).split()
+    texts = []
+    for i in range(250):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 9)):
+            words[place] = f"new{rng.randint(0, 40)}"
+        texts.append(" ".join(words[:150 - i % 3]))
+    sets = [set(jaccard_join.shingles(t).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(texts)
+
+
 def test_benchmark_hits(spark, docs, texts):
     items = [(1, " ".join((texts[6]).split()[20:40]).upper()), (2, "three"), (3, None), (4, "..."), (1, "two, three")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
