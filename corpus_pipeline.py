@@ -27,10 +27,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = jaccard_join.similar_groups(docs.select("doc_id", "text"))
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id may be null or
+    come several times.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row")), "numbered-rows")
+    groups = jaccard_join.similar_groups(rows.selectExpr("row_no AS doc_id", "row.text")).selectExpr(
+        "doc_id AS row_no", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
+    kept = (groups.join(rows.selectExpr("row_no", "row.doc_id"), "row_no")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_no"))
+    dropped = groups.select("row_no").join(kept, "row_no", "left_anti")
+    return rows.join(dropped, "row_no", "left_anti").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +50,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the mix, with ``copies``, the times that each is taken."""
-    sizes = stored(source_mix.document_sizes(docs), "document-sizes")
-    taken = source_mix.mix_sources(sizes).where("taken > 0").selectExpr("doc_id", "taken DIV size AS copies")
-    return docs.join(taken, "doc_id")
+    whole = docs.withColumn("row", F.struct("*"))
+    sizes = stored(source_mix.document_sizes(whole, ["row"]), "document-sizes")
+    return source_mix.mix_sources(sizes, keep=["row"]).where("taken > 0").selectExpr("row.*", "taken DIV size AS copies")
 
 
 STAGES = [

@@ -16,6 +16,8 @@ form a source of their own.  A repeated row counts as a document of its own.
 An empty table gives an empty mix.
 """
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,15 +119,15 @@ def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = BUDGET_SHARE,
-                passes: int = MAX_PASSES, seed: int = SEED) -> DataFrame:
-    """doc_id, size, source_size, target and taken words of every document.
+                passes: int = MAX_PASSES, seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, size, source_size, target and taken words of every document, after the columns in ``keep``.
 
-    ``sized`` has doc_id, source and size; it is read several times.
+    ``sized`` has doc_id, source, size and those columns; it is read several times.
     """
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, passes)
     docs = (sized.join(targets.select(F.col("source").alias("name"), "source_no", "source_size", "target"),
                        F.col("source").eqNullSafe(F.col("name")))
-            .selectExpr("doc_id", "size", "source_no", "source_size", "target",
+            .selectExpr(*keep, "doc_id", "size", "source_no", "source_size", "target",
                         f"xxhash64({seed}, doc_id) AS draw")
             .withColumn("range", F.expr(f"pmod(draw, {DRAW_RANGES})")))
     ranges = docs.where("size > 0").groupBy("source_no", "size", "range").agg(
@@ -140,12 +142,12 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
     once_more = F.coalesce((F.col("earlier") + place <= F.col("quota")).cast("long"), F.lit(0))
     whole = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     return (docs.join(cut, ["source_no", "size", "range"], "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * (whole + once_more)).alias("taken")))
+            .select(*keep, "doc_id", "size", "source_size", "target", (F.col("size") * (whole + once_more)).alias("taken")))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (words between ASCII white space) of every document."""
-    return docs.selectExpr("doc_id", "CAST(source AS STRING) AS source",
+def document_sizes(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, source and size (words between ASCII white space) of every document, after the columns in ``keep``."""
+    return docs.selectExpr(*keep, "doc_id", "CAST(source AS STRING) AS source",
                            r"CAST(coalesce(regexp_count(text, '[^ \t-\r]+'), 0) AS BIGINT) AS size")
 
 

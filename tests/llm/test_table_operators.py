@@ -6,6 +6,7 @@ import itertools
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedpulse.llm import chat_format, components, source_mix, url_filter, warc_archive
 from feedpulse.sources.sinks import fresh_target
 
@@ -48,6 +49,27 @@ def test_mix_meets_targets(spark):
     assert sorted(mix.collect()) == sorted(mix.collect())
 
 
+def test_mix_takes_repeated_and_unnamed_rows_once(spark):
+    # Made-up documents: one row comes 20 times, and every third has no doc_id.
+    rows = [(None if i % 3 == 0 else i, "ab"[i % 2], "w " * (1 + i % 7)) for i in range(60)] + [(7, "b", "w w w")] * 20
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = corpus_pipeline.mixed_sources(spark, table, "").collect()
+    sizes = {s: sum(len(r[2].split()) for r in rows if r[1] == s) for s in "ab"}
+    targets = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    for r in targets:
+        assert abs(sum(m.copies * len(m.text.split()) for m in mix if m.source == r.source) - r.target) <= 1
+    assert len(mix) <= len(rows) and any(m.doc_id is None for m in mix)
+
+
+def test_one_row_of_near_copies_stays(spark):
+    # Made-up documents: equal rows, equal texts without a doc_id, and one doc_id with two texts.
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "pqrs"]
+    rows = [(5, texts[0])] * 4 + [(3, texts[0]), (None, texts[0])] + [(None, texts[1])] * 3 + [(8, texts[2]), (8, texts[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_near_copies(spark, table, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == [(3, texts[0]), (None, texts[1]), (8, texts[2]), (8, texts[3])]
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://b.org/x", "<p>é</p>"), (2, None, None), (3, "http://www.b.org/x", "<p>é</p>"), (4, "no url", ""), (5, "http://a.org/\n", "5")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
