@@ -7,7 +7,7 @@ the languages.  A document's language is the one with the highest mean
 probability over all of its windows, so whole texts count, not prefixes.
 
 The network is trained here, in numpy, on one window from each of a bounded
-number of labelled documents per language (``WINDOWS_PER_LANGUAGE``).  The
+number of different labelled texts per language (``WINDOWS_PER_LANGUAGE``).  The
 first layer acts on one-hot bytes, so a filter is a lookup table, and the
 responses to pairs of bytes are looked up at once.
 
@@ -32,7 +32,8 @@ UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-# Spark cuts a top list of up to 1000 rows before its shuffle.
+# Held-out accuracy is level from 500 to 6000 different texts, and Spark cuts a
+# top list of up to 1000 rows before its shuffle.
 WINDOWS_PER_LANGUAGE = 1000
 # Passes over the training windows, and the fewest steps whatever their number.
 EPOCHS, LEAST_STEPS = 8, 600
@@ -170,15 +171,17 @@ def classify(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, f
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> LanguageModel:
-    """Train on ``text`` and ``lang``: one passage of up to ``per_language`` documents of each language.
+    """Train on ``text`` and ``lang``: one passage of up to ``per_language`` different texts of each language.
 
-    The sample is drawn by a hash of the text, so it is the same in every run.
+    The sample is drawn by a hash of the text, so it is the same in every run,
+    and copies of a text count once.
     """
     drawn = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
              .selectExpr("lang", "xxhash64(text) AS draw", "text")
              .selectExpr("lang", "draw", "substring(text, CAST(1 + pmod(draw, greatest(1, length(text) - "
-                         f"{TRAINING_CHARS} + 1)) AS INT), {TRAINING_CHARS}) AS passage"))
-    order = Window.partitionBy("lang").orderBy("draw", "passage")
+                         f"{TRAINING_CHARS} + 1)) AS INT), {TRAINING_CHARS}) AS passage")
+             .groupBy("lang", "draw").agg(F.min("passage").alias("passage")))
+    order = Window.partitionBy("lang").orderBy("draw")
     rows = (drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
             .select("lang", "passage").orderBy("lang", "passage").collect())
     if not rows:

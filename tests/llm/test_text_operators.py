@@ -121,6 +121,14 @@ def test_languages_are_learned(spark):
     assert language_id.classify(nothing, ["text"]) == [("und", 0.0)]
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    # Made-up texts, each with 30 copies.
+    rows = [(passage(seed, 20), lang) for seed in range(40) for lang in [("aa", "bb")[seed % 2]]] * 30
+    monkeypatch.setattr(language_id, "train", lambda passages, labels: list(zip(passages, labels, strict=True)))
+    sample = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), per_language=15)
+    assert len(sample) == len(set(sample)) == 30
+
+
 def test_licences(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, None), (3, "We discuss a license here."), (
         4, "Permission is hereby granted, free of charge, to any person obtaining a copy.\n\nThe above copyright notice "
