@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.operators.documents import post_document
-from feedpulse.operators.metrics import metrics_long
+from feedpulse.operators.metrics import assign_windows, metrics_long, window_metrics
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts
 from feedpulse.operators.reports import quarantine_stream_rows
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
@@ -30,7 +30,6 @@ from feedpulse.streaming.metrics import (
     title_word_counts_stream,
     window_metric_rows_stream,
     window_metric_updates_stream,
-    window_metrics_stream,
     window_post_counts_stream,
 )
 
@@ -186,17 +185,23 @@ def word_counts_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,
     return title_word_counts_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
 
 
-def processing_time_metrics_rows(messages: DataFrame,
-                                 seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """The seven metrics per window of the wall clock at processing time.
+def processing_time_posts_stream(messages: DataFrame) -> DataFrame:
+    """First arriving copy of every post, stamped with the time its micro-batch runs.
 
-    Each message is stamped with the time its micro-batch runs, the first
-    arriving copy of a post is kept (seen ids never expire), and windows
-    are reported in update mode as they fill.
+    Seen ids never expire.  State holds ids only; the metrics are computed
+    from the written posts by :func:`processing_time_metrics`.
     """
-    stamped = extract_posts(classify(messages)).dropDuplicates(["id"]) \
-        .withColumn("processed_at", F.current_timestamp())
-    wide = window_metrics_stream(stamped, seconds, time_col="processed_at")
+    return extract_posts(classify(messages)).dropDuplicates(["id"]) \
+        .select(*POSTS_SCHEMA.fieldNames(), F.current_timestamp().alias("processed_at"))
+
+
+def processing_time_metrics(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """The seven metrics per window of the wall clock, from the stamped posts written so far.
+
+    One micro-batch puts all its posts into one window, however many they are,
+    so values are counted across tasks before a window is put together.
+    """
+    wide = window_metrics(assign_windows(posts, seconds, "processed_at"), seconds)
     return metrics_long(wide).withColumn("written_at", F.current_timestamp())
 
 

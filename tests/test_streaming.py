@@ -124,3 +124,19 @@ def test_bounded_lateness_drops_rows_behind_the_watermark(spark, workdir):
     counts = {r.window_start: r.n_posts for r in spark.read.parquet(out).collect()}
     assert counts[ts(T0)] == 1  # the late post c was dropped
     assert counts[ts(T0 + 500)] == 1
+
+
+def test_processing_time_window_is_counted_across_tasks(spark, workdir):
+    rows = hand_window_rows()
+    landed, out, ck = (os.path.join(workdir, name) for name in ("landed", "posts", "ck"))
+    for i, chunk in enumerate([rows[:5], rows[5:]]):
+        _write_file(spark, chunk, f"{landed}/chunk-{i}")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{landed}/chunk-*")
+        _run(jobs.processing_time_posts_stream(stream), out, ck)
+    # One window holds every post.
+    seconds = 10 ** 9
+    found = jobs.processing_time_metrics(spark.read.parquet(out), seconds)
+    want = metric_documents(window_metrics_of_messages(messages(spark, rows), seconds))
+    assert {(r.metric, r.value) for r in found.collect()} == {(r.metric, r.value) for r in want.collect()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan and "mode(" not in plan
