@@ -16,14 +16,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedpulse.operators.archive import new_post_documents
 from feedpulse.operators.documents import post_document
 from feedpulse.operators.metrics import assign_windows, metrics_long, window_metrics
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts
 from feedpulse.operators.reports import quarantine_stream_rows
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
 from feedpulse.sources.kafka import decode_records
+from feedpulse.sources.sinks import append_documents, read_documents
 from feedpulse.streaming.first_copy import first_copies_stream, with_lateness
 from feedpulse.streaming.metrics import (
     flag_metrics_stream,
@@ -157,6 +160,32 @@ def dedup_within_horizon_stream(messages: DataFrame, horizon: str) -> DataFrame:
     return posts.dropDuplicatesWithinWatermark(["id"]).select(*POSTS_SCHEMA.fieldNames())
 
 
+# -- posts that landed too late -----------------------------------------------------
+
+def append_missed_posts(firsts: DataFrame, written: str, recovered: str, fmt: str = "parquet") -> None:
+    """Append to ``recovered`` the posts that a first-copy stream has dropped as late.
+
+    The stream never writes a post whose copies all land behind the watermark.
+    ``firsts`` is the batch table of first copies over everything landed, with
+    the columns that the stream has written to ``written``.  The recovered
+    posts need a folder of their own, since the log of a streaming file sink
+    hides files that others add.  A further run appends only what is still missing.
+    """
+    append_documents(firsts.limit(0), recovered, fmt)  # a first run finds a folder to read
+    known = read_recovered_posts(firsts.sparkSession, written, recovered, firsts.schema, fmt)
+    append_documents(new_post_documents(firsts, known), recovered, fmt)
+
+
+def read_recovered_posts(spark: SparkSession, written: str, recovered: str, schema: T.StructType,
+                         fmt: str = "parquet") -> DataFrame:
+    """The posts of a first-copy stream and the recovered ones, each id once.
+
+    A post that the stream has written after its recovery is taken from the stream.
+    """
+    posts = read_documents(spark, written, schema, fmt)
+    return posts.unionByName(new_post_documents(read_documents(spark, recovered, schema, fmt), posts))
+
+
 # -- window metrics over the posts table -------------------------------------------
 
 def window_metrics_rows(posts: DataFrame, lateness: str = DEFAULT_LATENESS,

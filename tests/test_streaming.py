@@ -140,3 +140,18 @@ def test_processing_time_window_is_counted_across_tasks(spark, workdir):
     assert {(r.metric, r.value) for r in found.collect()} == {(r.metric, r.value) for r in want.collect()}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_list" not in plan and "mode(" not in plan
+
+
+def test_posts_behind_the_watermark_are_recovered(spark, workdir):
+    on_time, late = (1, T0, listing({"id": "x", "title": "x"})), (2, T0 + 10, listing({"id": "y", "title": "y"}))
+    landed, out, recovered, ck = (os.path.join(workdir, name) for name in ("landed", "archive", "recovered", "ck"))
+    for i, chunk in enumerate([[on_time], _heartbeat(T0 + 100_000), [late]]):
+        _write_file(spark, chunk, f"{landed}/chunk-{i}")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{landed}/chunk-*")
+        _run(jobs.archive_posts_stream(stream, lateness="1 day"), out, ck)
+    assert [r.id for r in spark.read.parquet(out).collect()] == ["x"]
+    firsts = first_post_documents(classify(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{landed}/chunk-*")))
+    for _ in range(2):
+        jobs.append_missed_posts(firsts, out, recovered)
+        assert [r.id for r in spark.read.parquet(recovered).collect()] == ["y"]
+    assert sorted(jobs.read_recovered_posts(spark, out, recovered, firsts.schema).collect()) == sorted(firsts.collect())
