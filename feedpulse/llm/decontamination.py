@@ -91,11 +91,11 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton | None) -> tupl
             gaps = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == _SPACE)
         last = int(np.searchsorted(gaps, at)) - 1
         for item_id in ids:
-            own = passages.setdefault(item_id, [])
-            if own and last - size <= own[-1][1]:
-                own[-1][1] = last
-            else:
-                own.append([last - size + 1, last])
+            own, first = passages.setdefault(item_id, []), last - size + 1
+            # Windows come by their ends, so a long one may cover several passages.
+            while own and first - 1 <= own[-1][1]:
+                first = min(first, own.pop()[0])
+            own.append([first, last])
     found = [(a, b, item_id) for item_id, own in passages.items() for a, b in own]
     spans = _original_spans(text, [(a, b) for a, b, _ in found]) if found else []
     return len(words), [(a, b, *span, item_id) for (a, b, item_id), span in zip(found, spans, strict=True)]

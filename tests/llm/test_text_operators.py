@@ -107,6 +107,14 @@ def test_benchmark_hits(spark, docs, texts):
         assert found[4].n_items == 2 and found[4].n_hit == 2 and not found[0].contaminated and found[3].n_hit == 0
 
 
+def test_hit_covers_the_whole_of_a_long_window():
+    # A made-up question of 13 different words, with two of them as answers of the same item.
+    question = "a b c d e f g h i j k l m"
+    automaton = decontamination.window_automaton([("1", "c"), ("1", question), ("1", "h")])
+    n_words, hits = decontamination.scan_text(f"x y {question} z", automaton)
+    assert n_words == 16 and [(h[0], h[1]) for h in hits] == [(2, 14)]
+
+
 def test_languages_are_learned(spark):
     rng = random.Random(5)
     syllables = {"aa": ["the", "ing", "wh", "ough", "and"], "bb": ["eau", "que", "é", "oui", "les"]}
