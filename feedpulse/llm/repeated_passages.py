@@ -14,8 +14,7 @@ document that has it.  The length is then reached, and the search ends.
 
 Both rounds rank within each task before the shuffle, which then gets every
 string once from a task, however many documents hold it.  Equal texts are
-settled beforehand.  Strings count as equal if their anchor (64 bits) and
-name (32 more bits) agree.
+settled beforehand.  Strings count as equal if their 64-bit names agree.
 """
 
 import numpy as np
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources.messages import table_path
 
-#: Text bytes whose strings meet in one group, which bounds the memory of a task.
-GROUP_BYTES = 32 << 20
+#: Text bytes whose strings meet in one group, which bounds the memory of a task: all anchors, or all strings.
+ANCHOR_GROUP_BYTES, STRING_GROUP_BYTES = 32 << 20, 6 << 20
 #: Text bytes that are hashed at once.
 CHUNK_BYTES = 1 << 19
 #: Strings that a task ranks before it sends them on.
@@ -108,31 +107,31 @@ _SENT = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name, _
 _FOUND = "doc long, tag int, found binary"
 
 
-def _ranked(doc: np.ndarray, *string: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each string: the smallest and largest document that has it, and whether it is the first row to name it."""
-    order = np.lexsort((doc, *string))
-    starts = _changes(*(s[order] for s in string))
-    sizes = np.diff(np.append(starts, len(doc)))
+def _ranked(doc: np.ndarray, anchor: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each string: the smallest and largest document that has it, and whether the row stands for it."""
+    key = _pair(anchor, name)
+    order = np.argsort(key)
+    starts = _changes(key[order])
+    docs, sizes = doc[order], np.diff(np.append(starts, len(doc)))
     low, high, first = np.empty_like(doc), np.empty_like(doc), np.zeros(len(doc), bool)
-    low[order] = np.repeat(doc[order[starts]], sizes)
-    high[order] = np.repeat(doc[order[starts + sizes - 1]], sizes)
+    low[order] = np.repeat(np.minimum.reduceat(docs, starts), sizes)
+    high[order] = np.repeat(np.maximum.reduceat(docs, starts), sizes)
     first[order[starts]] = True
     return low, high, first
 
 
 def _sent(table: dict[str, np.ndarray], buckets: int, earliest: bool) -> pa.RecordBatch:
     """Rank the strings of a task; pack what is settled and what other tasks must know by bucket."""
-    low, high, first = _ranked(table["doc"], table["name"], table["anchor"])
+    low, high, first = _ranked(table["doc"], table["anchor"], table["name"])
     asked, settled = (table["doc"] == low, table["doc"] > low) if earliest else (first, low < high)
     picked = np.concatenate([np.flatnonzero(asked), np.flatnonzero(settled)])
     done = np.arange(len(picked)) >= np.count_nonzero(asked)
     bucket = np.where(done, table["doc"][picked] % buckets, (table["anchor"][picked] % np.uint64(buckets)).astype(np.int64))
-    order = np.lexsort((picked, done, bucket))
+    order = np.argsort((2 * bucket + done).astype(np.uint16 if buckets < 1 << 15 else np.int64), kind="stable")
     picked, bucket, done = picked[order], bucket[order], done[order]
     starts = _changes(bucket, done)
     columns = {name: table[name][picked] for name, _ in _FIELDS}
-    if not earliest:
-        columns["anchor"][:] = 0  # the 32 bits in ``name`` are enough to leave out most unique ones
+    columns["anchor"][done if earliest else slice(None)] = 0  # to leave out unique anchors, the 32 bits in ``name`` do
     steps = np.diff(columns["at"], prepend=np.int32(0))  # small numbers shrink in the shuffle
     steps[starts] = columns["at"][starts]
     columns["at"] = steps
@@ -152,12 +151,10 @@ def _found(earliest: bool):
         keep = settled.copy()
         asked = np.flatnonzero(~settled)
         if len(asked):
-            low, high, _ = _ranked(table["doc"][asked], table["name"][asked], table["anchor"][asked])
+            low, high, _ = _ranked(table["doc"][asked], table["anchor"][asked], table["name"][asked])
             keep[asked] = table["doc"][asked] > low if earliest else low < high
         doc, tag = table["doc"][keep], table["tag"][keep]
         value = at[keep] if earliest else table["name"][keep]
-        order = np.lexsort((value, tag, doc))
-        doc, tag, value = doc[order], tag[order], value[order]
         starts = _changes(doc, tag) if len(doc) else np.zeros(0, np.int64)
         return pa.table({"doc": doc[starts], "tag": tag[starts], "found": _packed(value, starts)})
 
@@ -243,7 +240,6 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc", "CAST(coalesce(CAST(text AS STRING), '') AS BINARY) AS text") \
         .withColumn("tag", F.expr("hash(text)"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // GROUP_BYTES
 
     digests = texts.where(F.octet_length("text") >= length).selectExpr("doc", "tag", "md5(text) AS digest")
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"))
@@ -252,10 +248,10 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     # Outer joins leave all uses of the texts alike, so that Spark shuffles them only once.
     marked = texts.join(copies, key, "left")
     wanted = "NOT coalesce(copy, doc IS NULL)"
-    anchors = _search(marked.where(wanted).select("doc", "tag", "text"), length, buckets, earliest=False) \
+    anchors = _search(marked.where(wanted).select("doc", "tag", "text"), length, 1 + size // ANCHOR_GROUP_BYTES, earliest=False) \
         .groupBy(*key).agg(F.collect_list("found").alias("anchors"))
-    found = _search(marked.join(anchors, key, "left").where(wanted).select("doc", "tag", "text", "anchors"), length, buckets,
-                    earliest=True).groupBy(*key).agg(F.collect_list("found").alias("found"))
+    found = _search(marked.join(anchors, key, "left").where(wanted).select("doc", "tag", "text", "anchors"), length,
+                    1 + size // STRING_GROUP_BYTES, earliest=True).groupBy(*key).agg(F.collect_list("found").alias("found"))
     return marked.join(found, key, "left").select("doc", "text", "copy", "found").mapInArrow(
         _without(length), "doc_id long, kept binary, n_removed long, n_spans long")
 
