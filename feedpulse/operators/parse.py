@@ -50,10 +50,6 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _ends_in_brace(value_col: str) -> str:
-    return f"endswith(trim(TRAILING ' \\t\\n\\r' FROM {_q(value_col)}), '}}')"
-
-
 def status_sql(value_col: str, parsed: str = "_json") -> str:
     """SQL of the status of a body ``value_col`` parsed into ``parsed``."""
     msg, err = field_sql(parsed, "$.message"), field_sql(parsed, "$.error")
@@ -81,13 +77,14 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     # The parsed body comes out of a one-row generator: filters on the status
     # stop at the generator instead of being pushed below it, where Spark
     # would inline (and so repeat) the parse for every reference.
-    # The parser stops after the first value.  Inside a list, whatever follows
-    # the body shows: as a second element, or as a body that ends otherwise.
+    # The parser stops after the first value.  So the body is parsed in a list
+    # with its own hash behind it, which is the second element only if nothing
+    # else follows the body.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last one wins
     listed = df.selectExpr(
-        *cols, f"inline_outer(array(named_struct('_list', try_parse_json(concat('[', {_q(value_col)}, ']')))))")
+        *cols, f"inline_outer(array(named_struct('_list', try_parse_json(concat('[', {_q(value_col)}, ',', xxhash64({_q(value_col)}), ']')))))")
     parsed = listed.selectExpr(
-        *cols, f"CASE WHEN variant_get(_list, '$[1]', 'variant') IS NULL AND {_ends_in_brace(value_col)} "
+        *cols, f"CASE WHEN try_variant_get(_list, '$[1]', 'bigint') = xxhash64({_q(value_col)}) "
                "THEN variant_get(_list, '$[0]', 'variant') END AS _json")
     with_status = parsed.selectExpr(*cols, "_json", f"{status_sql(value_col)} AS status")
     return with_status.selectExpr(

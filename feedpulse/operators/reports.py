@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json_type, utc_day, window_end, window_start
+from feedpulse.functions.json import coerce_bigint_sql, field_sql, json_type_sql, scalar_text_sql
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, STATUS_OK
 
 
@@ -155,15 +156,13 @@ def post_fetch_delay_daily(first_posts: DataFrame, late_after_seconds: int = 360
     )
 
 
-def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS,
-                  block: int = 1 << 18) -> DataFrame:
-    """Per (feed, UTC day): messages, late ones, and the allowance in seconds that leaves none late.
+def landing_delays(messages: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS, block: int = 1 << 18) -> DataFrame:
+    """Per message, ``behind``: microseconds from the end of its window to the newest arrival time landed before it.
 
-    A message is late if one that landed before it (smaller seq) has an
-    arrival time at or after the end of its window plus ``allowance``.  The
-    newest arrival time so far is taken in two steps, within blocks of seq
-    numbers and over the blocks, so that only one row per block is ordered
-    in a single task.
+    A message is late under an allowance if it is at least that far behind.
+    The newest arrival time so far is taken in two steps, within blocks of
+    seq numbers and over the blocks, so that only one row per block is
+    ordered in a single task.
     """
     slim = one_per_seq(messages.select("seq", "feed", "ingest_ts")).selectExpr(
         "seq", "feed", "ingest_ts", "unix_micros(ingest_ts) AS at", f"seq DIV {block} AS block")
@@ -172,10 +171,39 @@ def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEF
         "block", F.max("newest").over(so_far).alias("earlier"))
     before = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     micros = seconds * 1_000_000
-    behind = (slim.withColumn("newest", F.max("at").over(before)).join(earlier, "block")
-              .withColumn("behind", F.expr(f"greatest(newest, earlier) - (floor(at / {micros}) + 1) * {micros}")))
-    return behind.groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
+    return slim.withColumn("newest", F.max("at").over(before)).join(earlier, "block").selectExpr(
+        "seq", "feed", "ingest_ts", f"greatest(newest, earlier) - (floor(at / {micros}) + 1) * {micros} AS behind")
+
+
+def late_seqs(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """``seq`` of every message that is late under an allowance in seconds."""
+    return landing_delays(messages, seconds).where(F.col("behind") >= allowance * 1_000_000).select("seq")
+
+
+def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Per (feed, UTC day): messages, late ones, and the allowance in seconds that leaves none late."""
+    return landing_delays(messages, seconds).groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.coalesce(F.col("behind") >= allowance * 1_000_000, F.lit(False))).alias("n_late"),
         F.expr("CAST(coalesce(max(IF(behind >= 0, behind DIV 1000000 + 1, 0)), 0) AS BIGINT)").alias("needed_allowance_s"),
     )
+
+
+def top_posts_daily(classified: DataFrame, n: int = 10) -> DataFrame:
+    """Per (feed, UTC day) of the first copy, the ``n`` posts with the highest last known score.
+
+    The first copy and the last score come out of one aggregate, and the
+    ranking keeps ``n`` posts per group and task before it shuffles.
+    """
+    ok = classified.where(F.col("status") == STATUS_OK).selectExpr(
+        "seq", "ingest_ts", "feed", *[f"{field_sql('post', '$.' + c)} AS _{c}" for c in ("id", "title", "score")])
+    typed = ok.selectExpr("seq", "ingest_ts", "feed", f"{scalar_text_sql('_id', json_type_sql('_id'))} AS id",
+                          f"{scalar_text_sql('_title', json_type_sql('_title'))} AS title",
+                          f"{coerce_bigint_sql('_score', json_type_sql('_score'))} AS score")
+    posts = typed.groupBy("id").agg(
+        F.expr("min_by(struct(feed, ingest_ts, title), struct(ingest_ts, seq)) AS first"),
+        F.expr("max_by(score, struct(ingest_ts, seq)) FILTER (WHERE score IS NOT NULL) AS score"))
+    best = Window.partitionBy("feed", "day").orderBy(F.col("score").desc(), "id")
+    dated = posts.where("score IS NOT NULL").select("id", "first.*", "score").withColumn("day", utc_day("ingest_ts"))
+    return dated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "feed", "day", "rank", "id", "title", "score")

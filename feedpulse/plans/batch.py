@@ -8,11 +8,12 @@ show the result.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import heavy_hitters, reports
+from feedpulse.operators import heavy_hitters, reports, sequences, word_rollup
 from feedpulse.operators.archive import merge_post_archive as _merge_archive
 from feedpulse.operators.archive import new_post_documents, upsert_metric_documents
 from feedpulse.operators.dedup import first_copies
@@ -44,7 +45,9 @@ from feedpulse.plans.flows import (
     first_posts,
     posts_by_arrival,
     posts_by_creation,
+    slim_posts,
 )
+from feedpulse.sources.commits import append_once, create_archive, read_newest
 from feedpulse.sources.kafka import decode_records, to_kafka_records
 from feedpulse.sources.sinks import append_documents, fresh_target, read_documents
 from feedpulse.sources.messages import (
@@ -67,8 +70,20 @@ BACKFILL_END = BACKFILL_START + dt.timedelta(seconds=173 * DEFAULT_WINDOW_SECOND
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses (seq, ingest_ts, feed, value) of a folder of tables."""
-    return read_messages(spark, table_path(data_dir, "feed_messages"))
+    """The landed responses (seq, ingest_ts, feed, value) of a folder of tables.
+
+    The setting ``spark.feedpulse.minPartitions`` spreads them over so many
+    tasks, for tables of a few files that a scan cannot split.
+    """
+    return read_messages(spark, table_path(data_dir, "feed_messages"),
+                         min_partitions=int(spark.conf.get("spark.feedpulse.minPartitions", "0")))
+
+
+def _appended(rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Append ``rows`` to the folder ``target``, by default a new one under the session's checkpoint folder; read it back."""
+    target = target or fresh_target(rows.sparkSession, name)
+    append_documents(rows, target, "parquet")
+    return read_documents(rows.sparkSession, target, rows.schema, "parquet")
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +108,15 @@ def kafka_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
     return to_kafka_records(messages(spark, data_dir), topic)
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Ingest job: drop the compact 403 body, publish the rest unchanged."""
+def ingest_responses(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                     target: str | None = None) -> DataFrame:
+    """Ingest job: drop the compact 403 body, append the rest unchanged to the topic's landing folder ``target``.
+
+    To publish to a broker, pass the rows of :func:`kafka_records` to ``write_kafka``.
+    """
     kept = _drop_forbidden_literal(messages(spark, data_dir))
-    return kept.select("seq", "ingest_ts", F.lit(topic).alias("topic"),
-                       F.lit(None).cast("binary").alias("key"), "value")
+    return _appended(kept.select("seq", "ingest_ts", F.lit(topic).alias("topic"),
+                                 F.lit(None).cast("binary").alias("key"), "value"), target, "topic")
 
 
 def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,14 +315,18 @@ def metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metric_documents(window_metrics(spark, data_dir))
 
 
-def archive_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """id and document of the first copy of every post."""
+def _first_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_post_documents(classified(spark, data_dir))
 
 
-def window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics job: seven metric documents per non-empty arrival window."""
-    return metric_documents(spark, data_dir)
+def archive_posts_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive job: append id and document of the first copy of every post to ``target``."""
+    return _appended(_first_documents(spark, data_dir), target, "post-archive")
+
+
+def window_metrics_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Metrics job: append seven metric documents per non-empty arrival window to ``target``."""
+    return _appended(metric_documents(spark, data_dir), target, "metric-archive")
 
 
 def post_archive(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -314,7 +337,7 @@ def post_archive(spark: SparkSession, data_dir: str, target: str | None = None,
     folder.  Appending again adds the same documents again (no upsert).
     """
     target = target or fresh_target(spark, "post-archive")
-    docs = archive_posts_job(spark, data_dir)
+    docs = _first_documents(spark, data_dir)
     append_documents(docs, target, fmt, options)
     return read_documents(spark, target, docs.schema, fmt, options)
 
@@ -323,7 +346,7 @@ def metric_archive(spark: SparkSession, data_dir: str, target: str | None = None
                    fmt: str = "json", options: dict | None = None) -> DataFrame:
     """Append the metric documents of all seven metrics to one archive; read it back."""
     target = target or fresh_target(spark, "metric-archive")
-    docs = window_metrics_job(spark, data_dir)
+    docs = metric_documents(spark, data_dir)
     append_documents(docs, target, fmt, options)
     return read_documents(spark, target, docs.schema, fmt, options)
 
@@ -333,17 +356,17 @@ def _topic_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(decoded)
 
 
-def topic_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post documents from bus records, first copy by (time, partition, offset)."""
+def topic_consumer_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append post documents from bus records to ``target``, first copy by (time, partition, offset)."""
     from feedpulse.plans.flows import RECORD_ORDER
-    return first_post_documents(_topic_classified(spark, data_dir), RECORD_ORDER)
+    return _appended(first_post_documents(_topic_classified(spark, data_dir), RECORD_ORDER), target, "post-archive")
 
 
-def topic_window_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven metric documents per 500-second window of bus record time."""
+def topic_window_metrics_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append seven metric documents per 500-second window of bus record time to ``target``."""
     from feedpulse.plans.flows import RECORD_ORDER, first_typed_posts
     first = first_typed_posts(_topic_classified(spark, data_dir), ("seq", "ingest_ts", "kafka_partition"), RECORD_ORDER)
-    return _metric_documents(_window_metrics(assign_windows(first)))
+    return _appended(_metric_documents(_window_metrics(assign_windows(first))), target, "metric-archive")
 
 
 def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,19 +379,19 @@ def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_metrics(spark, table_path(data_dir, "stored_metrics"))
 
 
-def resume_archive_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents of posts the stopped run has not archived yet."""
-    return new_post_documents(archive_posts_job(spark, data_dir), archived_posts(spark, data_dir))
+def resume_archive_after_stop(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the documents of posts that the stopped run has not archived yet to ``target``."""
+    return _appended(new_post_documents(_first_documents(spark, data_dir), archived_posts(spark, data_dir)), target, "post-archive")
 
 
 def merge_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after an insert-only merge of the new posts."""
-    return _merge_archive(archived_posts(spark, data_dir), archive_posts_job(spark, data_dir))
+    return _merge_archive(archived_posts(spark, data_dir), _first_documents(spark, data_dir))
 
 
 def upsert_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored metric documents with recomputed windows replaced."""
-    fresh = window_metrics_job(spark, data_dir)
+    fresh = metric_documents(spark, data_dir)
     return upsert_metric_documents(stored_metrics(spark, data_dir), fresh)
 
 
@@ -405,9 +428,9 @@ def message_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.message_status_counts(classified(spark, data_dir))
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-ok message once, with its status and raw body."""
-    return reports.quarantine_messages(classified(spark, data_dir))
+def quarantine_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every non-ok message once, with its status and raw body, to the quarantine table ``target``."""
+    return _appended(reports.quarantine_messages(classified(spark, data_dir)), target, "quarantine")
 
 
 def post_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,3 +467,41 @@ def post_fetch_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_landing_report(spark: SparkSession, data_dir: str, allowance: int = 3600) -> DataFrame:
     """Daily counts of messages that landed after their window had closed, to size the streaming lateness."""
     return reports.late_landings(messages(spark, data_dir), allowance)
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of polls of a feed that brought no usable post, and when the feed recovered."""
+    return sequences.feed_outages(classified(spark, data_dir))
+
+
+def post_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in a post between two fetches, such as a deleted author or a later adult mark."""
+    return sequences.post_revisions(_extract_posts(reports.one_per_seq(slim_posts(classified(spark, data_dir)))))
+
+
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message numbers that never arrived or came again, per bus partition and for the landed responses."""
+    records = read_topic_records(spark, table_path(data_dir, "topic_records"))
+    return sequences.delivery_ledger(
+        records.selectExpr("concat(topic, '/', kafka_partition) AS log", "kafka_offset AS number")
+        .unionByName(messages(spark, data_dir).selectExpr("'landing' AS log", "seq AS number")))
+
+
+def top_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts of each feed and day with the highest score, by the last score seen."""
+    return reports.top_posts_daily(classified(spark, data_dir))
+
+
+def title_word_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Top title words per day, built from the word summaries that are stored once per window.
+
+    ``target`` is an archive of summaries (a new one under the session's
+    checkpoint folder by default).  Summaries of windows that it has already
+    are replaced, so that a window never counts twice.
+    """
+    if target is None:
+        target = fresh_target(spark, "word-summaries")
+        create_archive(spark, target, word_rollup.SUMMARY_SCHEMA)
+    summaries = word_rollup.word_summaries(title_word_counts(spark, data_dir))
+    append_once(summaries.select(*word_rollup.SUMMARY_SCHEMA.names), target, uuid.uuid4().hex)
+    return word_rollup.daily_top_words(read_newest(spark, target, word_rollup.SUMMARY_SCHEMA, ["window_start"]))

@@ -34,15 +34,19 @@ def first_typed_posts(classified: DataFrame, keep: Sequence[str],
                       order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The first copy of every post id of classified messages, with its typed fields.
 
-    The read fields cross the shuffle as they are, in one small VARIANT, and
-    get their types afterwards, once per post.  Column pruning cannot cut the
-    VARIANT, so all metrics computed from the result share one scan, one parse
-    and one shuffle, whichever fields each of them reads.
+    The read fields cross the shuffle as they are and get their types
+    afterwards, once per post.  Column pruning cannot cut the VARIANT that
+    holds them, so all metrics computed from the result share one scan, one
+    parse and one shuffle, whichever fields each of them reads.
     """
+    return extract_posts(first_copies(slim_posts(classified, keep), "_id", order), keep=keep)
+
+
+def slim_posts(classified: DataFrame, keep: Sequence[str] = ("seq", "ingest_ts", "feed")) -> DataFrame:
+    """The ok rows with their post id as ``_id`` and a VARIANT of the read fields only, to shuffle before they get types."""
     read = ", ".join(f"'{c}', variant_get(post, '$.{c}', 'variant')" for c, _ in FIELD_COERCIONS)
-    slim = classified.where(F.col("status") == STATUS_OK).selectExpr(
+    return classified.where(F.col("status") == STATUS_OK).selectExpr(
         *keep, "status", "variant_get(post, '$.id', 'string') AS _id", f"to_variant_object(named_struct({read})) AS post")
-    return extract_posts(first_copies(slim, "_id", order), keep=keep)
 
 
 def posts_by_arrival(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,

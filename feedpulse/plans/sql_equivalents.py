@@ -33,7 +33,7 @@ _WINDOW_SETTINGS = {
 # Statements over the raw tables only, without the shared prefix.
 _STANDALONE = ("drop_forbidden_literal", "source_responses", "ingest_responses", "kafka_records",
                "stored_metric_conflicts", "archive_post_fields",
-               "compact_post_archive", "late_landing_report")
+               "compact_post_archive", "late_landing_report", "delivery_ledger")
 
 
 def sql_text(name: str) -> str:

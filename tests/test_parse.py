@@ -7,7 +7,7 @@ import pytest
 from feedpulse.functions import tokenize
 from feedpulse.operators.documents import post_document
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts
-from tests.helpers import listing, messages
+from tests.helpers import T0, listing, messages
 
 CASES = [
     ('{"message":"Forbidden","error":403}', "api_error"),
@@ -106,3 +106,11 @@ def test_large_whole_numbers(spark):
     posts = spark.range(1).selectExpr("parse_json('{\"a\":1e16,\"b\":1e20,\"c\":-0.0,\"d\":2.5}') AS post")
     text = posts.select(post_document("post")).first()[0]
     assert json.loads(text) == {"a": "10000000000000000", "b": "100000000000000000000", "c": "0", "d": "2.5"}
+
+
+def test_text_after_a_body_makes_it_malformed(spark):
+    whole = listing({"id": "a"})
+    bodies = {whole: "ok", whole + " \n": "ok", whole + "]{}": "malformed", '{"a":1}]{"b":2}': "malformed", whole + ",5": "malformed",
+              whole + ",{}": "malformed", whole + "]": "malformed", whole + "}": "malformed", whole + ",": "malformed", '{"a":1}': "no_post"}
+    found = classify(messages(spark, [(i, T0, b) for i, b in enumerate(bodies)])).select("seq", "status").collect()
+    assert [r.status for r in sorted(found)] == list(bodies.values())
