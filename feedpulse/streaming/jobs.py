@@ -24,6 +24,7 @@ from feedpulse.operators.documents import post_document
 from feedpulse.operators.metrics import assign_windows, metrics_long, window_metrics
 from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_posts
 from feedpulse.operators.reports import quarantine_stream_rows
+from feedpulse.plans.flows import slim_posts
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
 from feedpulse.sources.kafka import decode_records
 from feedpulse.sources.sinks import append_documents, read_documents
@@ -39,8 +40,6 @@ from feedpulse.streaming.metrics import (
 # Default lateness allowance: landed rows may arrive days after ingest_ts.
 DEFAULT_LATENESS = "7 days"
 
-_POST_PAYLOAD = [f for f in POSTS_SCHEMA.fields if f.name not in ("id", "ingest_ts")]
-
 
 def start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
           mode: str = "append", trigger: dict | None = None, options: dict | None = None,
@@ -101,24 +100,18 @@ def kafka_ingest_stream(messages: DataFrame, topic: str) -> DataFrame:
 # -- first copies ----------------------------------------------------------------
 
 def first_posts_stream(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """First copy of every post id, emitted once it is final (posts table rows)."""
-    watermarked = with_lateness(messages, "ingest_ts", lateness)
-    posts = extract_posts(classify(watermarked))
-    # ingest_ts travels as whole microseconds: JSON timestamps keep milliseconds.
-    payload = F.to_json(F.struct(F.unix_micros("ingest_ts").alias("_ts_us"),
-                                 *[F.col(f.name) for f in _POST_PAYLOAD]))
-    firsts = first_copies_stream(posts.withColumn("_payload", payload), "id", "ingest_ts",
-                                 ["seq"], "_payload", lateness)
-    return _unpack_posts(firsts)
+    """First copy of every post id, emitted once it is final (posts table rows).
 
-
-def _unpack_posts(firsts: DataFrame) -> DataFrame:
-    schema = "struct<_ts_us:bigint," + ",".join(
-        f"{f.name}:{f.dataType.simpleString()}" for f in _POST_PAYLOAD) + ">"
-    unpacked = firsts.select(F.col("_key").alias("id"), F.from_json("_payload", schema).alias("_p"))
-    return unpacked.select(
-        "id", F.col("_p.seq").alias("seq"), F.timestamp_micros("_p._ts_us").alias("ingest_ts"),
-        *[F.col(f"_p.{f.name}").alias(f.name) for f in _POST_PAYLOAD if f.name != "seq"])
+    The read fields pass the state as they are and get their types
+    afterwards, once per post.
+    """
+    posts = slim_posts(classify(with_lateness(messages, "ingest_ts", lateness)))
+    firsts = first_copies_stream(posts.withColumn("_payload", F.expr("to_json(struct(feed, post))")), "_id", "ingest_ts",
+                                 ["seq"], "_payload", lateness)
+    unpacked = firsts.selectExpr("_o1 AS seq", "timestamp_micros(_o0) AS ingest_ts", "parse_json(_payload) AS _p").selectExpr(
+        "seq", "ingest_ts", "variant_get(_p, '$.feed', 'string') AS feed", f"'{STATUS_OK}' AS status",
+        "variant_get(_p, '$.post', 'variant') AS post")
+    return extract_posts(unpacked).select(*POSTS_SCHEMA.fieldNames())
 
 
 def first_documents_stream(classified: DataFrame, time_col: str, tie_breakers: Sequence[str],

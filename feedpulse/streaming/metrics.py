@@ -3,9 +3,8 @@
 Two stateful pipelines, both closed by the watermark:
 
 * flags, shares, the time gap and the subscriber range come from one
-  windowed aggregation (:func:`flag_metrics_stream`); the time gap keeps
-  the window's positive creation times, so its state grows with the posts
-  of an open window;
+  windowed aggregation (:func:`flag_metrics_stream`) of numbers only, so a
+  window takes the same state however many posts it has;
 * the top word, author and domain are counted per (window, metric, value)
   and the closed counts regrouped per window by a chained aggregation
   (:func:`top_value_rows_stream`), so the state is spread over the
@@ -19,7 +18,7 @@ chain aggregations.  All forms equal the batch metrics of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import number_text_sql, tokenize, tokenize_sql
@@ -36,6 +35,29 @@ def _window(time_col: str, seconds: int):
     return F.window(time_col, f"{int(seconds)} seconds")
 
 
+_ID_BITS = 64
+
+
+def _newest_times(created: str, post_id: str) -> list[Column]:
+    """Aggregates from which :func:`_gap_sql` takes the two newest positive times of a window.
+
+    Spark has no aggregate for the second largest value.  But the ids of the
+    two newest posts differ in some bit of their hash.  So the newest time is
+    kept for either value of each bit: the smaller of the two is never above
+    the second newest time, and equals it where that bit differs.
+    """
+    return [F.expr(f"max(CASE WHEN {created} > 0 AND getbit(xxhash64({post_id}), {bit}) = {value} THEN {created} END) AS _t{bit}_{value}")
+            for bit in range(_ID_BITS) for value in (0, 1)]
+
+
+def _gap_sql() -> str:
+    """Whole minutes between the two newest times, or 0."""
+    pairs = [[f"coalesce(_t{bit}_{value}, 0D)" for value in (0, 1)] for bit in range(_ID_BITS)]
+    newest = f"greatest({', '.join(pairs[0])})"
+    second = f"greatest({', '.join(f'least({a}, {b})' for a, b in pairs)})"
+    return f"CAST(CASE WHEN {second} > 0 THEN floor(({newest} - {second}) / 60.0) ELSE 0 END AS BIGINT)"
+
+
 def top_value_rows_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                           time_col: str = "ingest_ts") -> DataFrame:
     """Most frequent word, author and domain per closed window, as long rows.
@@ -67,15 +89,13 @@ def flag_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
         F.expr("count_if(is_original_content) AS _n_original"),
         F.expr("max(subreddit_subscribers) AS _hi"),
         F.expr("min(subreddit_subscribers) AS _lo"),
-        F.expr("collect_list(CASE WHEN created_utc > 0 THEN created_utc END) AS _times"),
+        *_newest_times("created_utc", "id"),
     )
-    newest = "sort_array(_times, false)"
     return agg.selectExpr(
         "window.start AS window_start", "window.end AS window_end", "n_posts",
         "_n_adult / CAST(n_posts AS DOUBLE) * 100 AS percentage_18plus",
         "_n_original / CAST(n_posts AS DOUBLE) * 100 AS percentage_original_content",
-        f"CAST(CASE WHEN size(_times) >= 2 THEN floor((element_at({newest}, 1) - "
-        f"element_at({newest}, 2)) / 60.0) ELSE 0 END AS BIGINT) AS minutes_since_last_post",
+        f"{_gap_sql()} AS minutes_since_last_post",
         "CAST(coalesce(_hi - _lo, 0) AS BIGINT) AS subscribers_since_last_stream",
     )
 
@@ -101,7 +121,6 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
     def post_value(c: str):
         return F.when(per_post, F.col(c))
 
-    created = F.when(per_post & (F.col("created_utc") > 0), F.col("created_utc"))
     agg = exploded.groupBy(F.window(time_col, f"{int(seconds)} seconds").alias("window"), *keys).agg(
         F.count_if(per_post).alias("n_posts"),
         F.count_if(per_post & F.col("over_18")).alias("_n_adult"),
@@ -111,9 +130,8 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
         F.mode(F.col("_word"), True).alias("most_popular_word_in_title"),
         F.mode(post_value("author"), True).alias("most_frequent_author"),
         F.mode(post_value("domain"), True).alias("most_frequent_domain"),
-        F.collect_list(created).alias("_times"),
+        *_newest_times("created_utc", "id"),
     )
-    newest = F.sort_array(F.col("_times"), asc=False)
     n = F.col("n_posts").cast("double")
     return agg.select(
         *keys,
@@ -125,9 +143,7 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
         (F.col("_n_original") / n * 100).alias("percentage_original_content"),
         "most_frequent_author",
         "most_frequent_domain",
-        F.when(F.size("_times") >= 2,
-               F.floor((F.element_at(newest, 1) - F.element_at(newest, 2)) / F.lit(60.0)))
-        .otherwise(F.lit(0)).cast("bigint").alias("minutes_since_last_post"),
+        F.expr(_gap_sql()).alias("minutes_since_last_post"),
         F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)).cast("bigint")
         .alias("subscribers_since_last_stream"),
     ).select(*keys, *WIDE_COLUMNS)
