@@ -36,6 +36,11 @@ def read_commits(spark: SparkSession, target: str) -> DataFrame:
             .withColumn("_no", F.row_number().over(first)).where("_no = 1").drop("_no"))
 
 
+def run_of_stream(spark: SparkSession) -> str:
+    """An id of the stream whose micro-batch is being written: the same over all restarts from a checkpoint, new with a new one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def append_once(rows: DataFrame, target: str, name: str, covered_until: dt.datetime | None = None) -> bool:
     """Append ``rows`` as the batch ``name``, unless that is in the archive already; tell whether it was new.
 

@@ -22,7 +22,7 @@ from feedpulse.operators.documents import metric_documents, post_document
 from feedpulse.operators.metrics import assign_windows, window_metrics
 from feedpulse.operators.parse import classify, post_fields
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
-from feedpulse.sources.commits import append_once, create_archive, read_commits, read_committed
+from feedpulse.sources.commits import append_once, create_archive, read_commits, read_committed, run_of_stream
 from feedpulse.sources.kafka import decode_records
 from feedpulse.streaming.first_copy import first_copies_stream, with_lateness
 
@@ -55,8 +55,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
 def _batches(posts: str, metrics: str, lateness: int, seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The same over all restarts from a checkpoint, and new with a new one.
-        run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run = run_of_stream(spark)
         name = f"{run}/{batch_id:012d}"
         own = F.col("name").startswith(f"{run}/")
         batch = batch.persist()

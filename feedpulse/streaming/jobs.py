@@ -26,6 +26,7 @@ from feedpulse.operators.parse import classify, drop_forbidden_literal, extract_
 from feedpulse.operators.reports import quarantine_stream_rows
 from feedpulse.plans.flows import slim_posts
 from feedpulse.schema import DEFAULT_WINDOW_SECONDS, POSTS_SCHEMA, STATUS_OK
+from feedpulse.sources.commits import append_once, create_archive, read_newest, run_of_stream
 from feedpulse.sources.kafka import decode_records
 from feedpulse.sources.sinks import append_documents, read_documents
 from feedpulse.streaming.first_copy import first_copies_stream, with_lateness
@@ -230,26 +231,23 @@ def processing_time_metrics(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECO
 # -- upserts -------------------------------------------------------------------------
 
 def upsert_batches(target: str):
-    """A ``foreachBatch`` function that upserts each batch into ``target``.
+    """A ``foreachBatch`` function that upserts each batch into the archive ``target``, once.
 
-    The target is merge-on-read: every micro-batch is written to its own
-    ``batch_id=N`` folder (overwritten when a batch is replayed after a
-    failure, so a batch lands exactly once), and :func:`read_upserted`
-    keeps the newest row per key.  Appends never rewrite old data, so the
-    cost per batch is the batch itself.
+    The target is merge-on-read: appends never rewrite old rows, and
+    :func:`read_upserted` keeps the newest row per key.  Batches of a new
+    checkpoint come after all that the target has.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        if not append_once(batch, target, f"{run_of_stream(batch.sparkSession)}/{batch_id:012d}"):
+            # A repeated batch has to be read as well, since reading it updates the state.
+            batch.write.format("noop").mode("overwrite").save()
     return write
 
 
 def read_upserted(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """Current contents of an upsert target: the newest row per key."""
-    from pyspark.sql import Window
-    log = spark.read.parquet(target)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1") \
-        .drop("_rn", "batch_id")
+    schema = spark.read.parquet(f"{target}/rows").drop("folder").schema
+    return read_newest(spark, target, schema, keys)
 
 
 def start_metric_upsert(posts: DataFrame, target: str, checkpoint: str,
@@ -257,6 +255,7 @@ def start_metric_upsert(posts: DataFrame, target: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Upsert each window's metric rows into ``target`` as they change."""
     rows = window_metric_updates_stream(with_lateness(posts, "ingest_ts", lateness), seconds)
+    create_archive(rows.sparkSession, target, rows.schema)
     w = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_batches(target)))
     if trigger:

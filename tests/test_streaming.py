@@ -94,6 +94,8 @@ def test_upsert_target_holds_latest_rows(spark, workdir):
     posts.where("seq >= 5").write.parquet(f"{posts_path}/part-1")
     stream = jobs.read_posts_stream(spark, f"{posts_path}/part-*")
     jobs.start_metric_upsert(stream, target, ck, lateness="1 day", trigger=NOW).awaitTermination()
+    stream = jobs.read_posts_stream(spark, f"{posts_path}/part-*")  # a new checkpoint starts over, into the same target
+    jobs.start_metric_upsert(stream, target, ck + "-2", lateness="1 day", trigger=NOW).awaitTermination()
     got = jobs.read_upserted(spark, target, ("window_start", "metric"))
     want = metric_documents(window_metrics_of_messages(messages(spark, rows)))
     cols = ["window_start", "window_end", "metric", "value"]
