@@ -14,8 +14,6 @@ range partitioning, which splits it, and kept in blocks; the parser gets one
 letter per turn, never the texts.
 """
 
-from functools import cache
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +47,7 @@ EDITED = """concat(
         ELSE array() END)"""
 
 
-@cache
-def _read(stack: str, role: str) -> str | None:
+def _after(stack: str, role: str) -> str | None:
     """The stack after one more turn, or None if no conversation goes on like that."""
     stack += role
     for body, head in RULES:
@@ -59,6 +56,8 @@ def _read(stack: str, role: str) -> str | None:
     return stack if stack in STACKS else None
 
 
+PARSE_TABLE = {(stack, role): _after(stack, role) for stack in STACKS for role in "suax"}
+
 def _with_inserts(tops: dict[str, tuple]) -> dict[str, tuple]:
     """Also try to put user and assistant turns before what has been read."""
     open_ = list(tops)
@@ -66,7 +65,7 @@ def _with_inserts(tops: dict[str, tuple]) -> dict[str, tuple]:
         stack = open_.pop()
         cost, audit, rank, steps, origin = tops[stack]
         for role in "ua":
-            longer = _read(stack, role)
+            longer = PARSE_TABLE[stack, role]
             way = (cost + INSERT, "I" + audit, rank, role.upper() + steps, origin)
             if longer is not None and (longer not in tops or way[:3] < tops[longer][:3]):
                 tops[longer] = way
@@ -91,8 +90,8 @@ def cheapest_repair(codes: str) -> tuple[int, list[str]]:
         for stack, (cost, *_) in tops.items():
             ways.append((stack, (cost + DELETE, "D", ranks[stack], "D", stack)))
             if not code.isdigit():
-                ways.append((_read(stack, role), (cost + left, "K", ranks[stack], "K", stack)))
-                ways += [(_read(stack, new), (cost + left + REROLE, "R", ranks[stack], new, stack)) for new in "ua"]
+                ways.append((PARSE_TABLE[stack, role], (cost + left, "K", ranks[stack], "K", stack)))
+                ways += [(PARSE_TABLE[stack, new], (cost + left + REROLE, "R", ranks[stack], new, stack)) for new in "ua"]
         tops = {}
         for stack, way in ways:
             if stack is not None and (stack not in tops or way[:3] < tops[stack][:3]):
