@@ -15,6 +15,9 @@ document that has it.  The length is then reached, and the search ends.
 Both rounds rank within each task before the shuffle, which then gets every
 string once from a task, however many documents hold it.  Equal texts are
 settled beforehand.  Strings count as equal if their 64-bit names agree.
+
+Texts are dealt into blocks, and so is all that a round finds out about them, so
+that results come back in few rows and the texts are shuffled only once.
 """
 
 import numpy as np
@@ -23,9 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.sources.messages import table_path
+from feedpulse.sources.sinks import stored
 
 #: Text bytes whose strings meet in one group, which bounds the memory of a task: all anchors, or all strings.
 ANCHOR_GROUP_BYTES, STRING_GROUP_BYTES = 32 << 20, 6 << 20
+#: Text bytes in a block of texts.
+BLOCK_BYTES = 8 << 20
 #: Text bytes that are hashed at once.
 CHUNK_BYTES = 1 << 19
 #: Strings that a task ranks before it sends them on.
@@ -104,7 +110,9 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 _FIELDS = (("doc", np.int64), ("tag", np.int32), ("anchor", np.uint64), ("name", np.uint32), ("at", np.int32))
 _SENT = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name, _ in _FIELDS)
-_FOUND = "doc long, tag int, found binary"
+_SENT_SCHEMA = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), *((name, pa.binary()) for name, _ in _FIELDS)])
+_MARKS = "block int, copy_doc long, copy_tag int, docs binary, tags binary, sizes binary, found binary"
+"""What a block learns about its texts: one that is a copy, or values found for many, ``sizes`` of them for each."""
 
 
 def _ranked(doc: np.ndarray, anchor: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,12 +143,11 @@ def _sent(table: dict[str, np.ndarray], buckets: int, earliest: bool) -> pa.Reco
     steps = np.diff(columns["at"], prepend=np.int32(0))  # small numbers shrink in the shuffle
     steps[starts] = columns["at"][starts]
     columns["at"] = steps
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[starts].astype(np.int32)), pa.array(done[starts]),
-         *(_packed(values, starts) for values in columns.values())], ["bucket", "settled", *columns])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), pa.array(done[starts]),
+                                       *(_packed(values, starts) for values in columns.values())], schema=_SENT_SCHEMA)
 
 
-def _found(earliest: bool):
+def _found(earliest: bool, blocks: int):
     """Rank the strings of a bucket: the anchors that several documents have, or the strings that an earlier one has."""
 
     def found(group: pa.Table) -> pa.Table:
@@ -155,46 +162,75 @@ def _found(earliest: bool):
             keep[asked] = table["doc"][asked] > low if earliest else low < high
         doc, tag = table["doc"][keep], table["tag"][keep]
         value = at[keep] if earliest else table["name"][keep]
+        order = np.argsort((doc ^ tag) % blocks, kind="stable")
+        doc, tag, value = doc[order], tag[order], value[order]
         starts = _changes(doc, tag) if len(doc) else np.zeros(0, np.int64)
-        return pa.table({"doc": doc[starts], "tag": tag[starts], "found": _packed(value, starts)})
+        sizes = np.diff(np.append(starts, len(doc))).astype(np.int32)
+        doc, tag = doc[starts], tag[starts]
+        block = ((doc ^ tag) % blocks).astype(np.int32)
+        first = _changes(block) if len(block) else starts
+        return pa.table({
+            "block": block[first], "copy_doc": pa.nulls(len(first), pa.int64()), "copy_tag": pa.nulls(len(first), pa.int32()),
+            "docs": _packed(doc, first), "tags": _packed(tag, first), "sizes": _packed(sizes, first),
+            "found": pa.array([value[i:j].tobytes() for i, j in zip(starts[first], [*starts[first[1:]], len(value)], strict=True)], pa.binary())})
 
     return found
 
 
-def _search(texts: DataFrame, length: int, buckets: int, earliest: bool) -> DataFrame:
-    """Per text (doc, tag), the ``found`` values of one round.
+def _learned(texts: pa.Table, marks: pa.Table) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+    """For each text of a block: whether it is a copy, and the values found for it."""
+    copies = set(zip(marks["copy_doc"].to_pylist(), marks["copy_tag"].to_pylist(), strict=True)) - {(None, None)}
+    values = {}
+    for docs, tags, sizes, found in zip(*(marks[c].to_pylist() for c in ("docs", "tags", "sizes", "found")), strict=True):
+        if docs:
+            ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
+            found = np.frombuffer(found, np.uint32)
+            for doc, tag, start, end in zip(np.frombuffer(docs, np.int64).tolist(), np.frombuffer(tags, np.int32).tolist(),
+                                            [0, *ends], ends, strict=False):
+                values.setdefault((doc, tag), []).append(found[start:end])
+    keys = list(zip(texts["doc"].to_pylist(), texts["tag"].to_pylist(), strict=True))
+    return np.array([key in copies for key in keys], bool), [values.get(key, []) for key in keys]
+
+
+def _search(texts: DataFrame, marks: DataFrame, length: int, buckets: int, blocks: int, earliest: bool) -> DataFrame:
+    """One round over the blocks of ``texts``, as further marks.
 
-    The first round takes (doc, tag, text) and finds anchors that several
-    documents have; with ``earliest``, the second takes these as ``anchors``
-    and finds the positions of strings that an earlier document has.
+    The first round finds the anchors that several documents have.  With
+    ``earliest``, the second has these in ``marks`` and finds the positions of
+    strings that an earlier document has.
     """
 
-    def run(batches):
-        for batch in batches:
-            doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
+    def run(block: pa.Table, learned: pa.Table) -> pa.Table:
+        copy, values = _learned(block, learned)
+        wanted = ~copy & block["doc"].is_valid().to_numpy()
+        block = block.filter(pa.array(wanted))
+        doc, tag = block["doc"].to_numpy(), block["tag"].to_numpy()
+        values = [values[i] for i in np.flatnonzero(wanted)]
+        counts = [sum(map(len, v)) for v in values]
+        shared = np.unique(np.repeat(np.arange(len(values), dtype=np.uint64), counts) << np.uint64(32)
+                           | np.concatenate([np.zeros(0, np.uint32), *(x for v in values for x in v)]))
+        sent, waiting, count = [], [], 0
+        text = pa.concat_arrays(block["text"].chunks) if len(block) else pa.array([], pa.binary())
+        for number, at, anchor, name in _strings(text, length):
+            runs = _changes(number, anchor)
             if earliest:
-                lists = [b"".join(x or ()) for x in batch["anchors"].to_pylist()]
-                shared = np.unique(np.repeat(np.arange(len(lists), dtype=np.uint64), [len(x) // 4 for x in lists]) << np.uint64(32)
-                                   | np.frombuffer(b"".join(lists), np.uint32))
-            waiting, count = [], 0
-            for number, at, anchor, name in _strings(batch["text"], length):
-                runs = _changes(number, anchor)
-                if earliest:
-                    known = np.isin(number[runs].astype(np.uint64) << np.uint64(32) | anchor[runs] >> np.uint64(32), shared)
-                    picked = np.flatnonzero(np.repeat(known, np.diff(np.append(runs, len(number)))))
-                    names = (name(picked) >> np.uint64(32)).astype(np.uint32)
-                else:
-                    picked, names = runs, (anchor[runs] >> np.uint64(32)).astype(np.uint32)
-                place = at[picked].astype(np.int32) if earliest else np.zeros(len(picked), np.int32)
-                waiting.append((doc[number[picked]], tag[number[picked]], anchor[picked], names, place))
-                count += len(picked)
-                if count >= TASK_STRINGS:
-                    yield _sent(_table(waiting), buckets, earliest)
-                    waiting, count = [], 0
-            if count:
-                yield _sent(_table(waiting), buckets, earliest)
-
-    return texts.mapInArrow(run, _SENT).groupBy("bucket").applyInArrow(_found(earliest), _FOUND)
+                known = np.isin(number[runs].astype(np.uint64) << np.uint64(32) | anchor[runs] >> np.uint64(32), shared)
+                picked = np.flatnonzero(np.repeat(known, np.diff(np.append(runs, len(number)))))
+                names = (name(picked) >> np.uint64(32)).astype(np.uint32)
+            else:
+                picked, names = runs, (anchor[runs] >> np.uint64(32)).astype(np.uint32)
+            place = at[picked].astype(np.int32) if earliest else np.zeros(len(picked), np.int32)
+            waiting.append((doc[number[picked]], tag[number[picked]], anchor[picked], names, place))
+            count += len(picked)
+            if count >= TASK_STRINGS:
+                sent.append(_sent(_table(waiting), buckets, earliest))
+                waiting, count = [], 0
+        if count:
+            sent.append(_sent(_table(waiting), buckets, earliest))
+        return pa.Table.from_batches(sent, _SENT_SCHEMA)
+
+    sent = texts.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(run, _SENT)
+    return sent.groupBy("bucket").applyInArrow(_found(earliest, blocks), _MARKS)
 
 
 def _table(parts: list[tuple]) -> dict[str, np.ndarray]:
@@ -204,26 +240,24 @@ def _table(parts: list[tuple]) -> dict[str, np.ndarray]:
 def _without(length: int):
     """Cut the strings that start at the found positions."""
 
-    def run(batches):
-        for batch in batches:
-            kept, removed, spans = [], [], []
-            for text, copy, found in zip(*(batch[c].to_pylist() for c in ("text", "copy", "found")), strict=True):
-                if copy and len(text) >= length:
-                    left, gone, runs = b"", len(text), 1
-                elif found:
-                    at = np.sort(np.frombuffer(b"".join(found), np.int32))
-                    first = np.flatnonzero(np.append(True, at[1:] > at[:-1] + length))
-                    begin, end = at[first], np.append(at[first[1:] - 1], at[-1]) + length
-                    left = b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)], strict=True))
-                    gone, runs = len(text) - len(left), len(first)
-                else:
-                    left, gone, runs = text, 0, 0
-                kept.append(left)
-                removed.append(gone)
-                spans.append(runs)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                ["doc_id", "kept", "n_removed", "n_spans"])
+    def run(block: pa.Table, learned: pa.Table) -> pa.Table:
+        kept, removed, spans = [], [], []
+        for text, copy, found in zip(block["text"].to_pylist(), *_learned(block, learned), strict=True):
+            if copy:
+                left, gone, runs = b"", len(text), 1
+            elif found:
+                at = np.sort(np.concatenate(found).astype(np.int64))
+                first = np.flatnonzero(np.append(True, at[1:] > at[:-1] + length))
+                begin, end = at[first], np.append(at[first[1:] - 1], at[-1]) + length
+                left = b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)], strict=True))
+                gone, runs = len(text) - len(left), len(first)
+            else:
+                left, gone, runs = text, 0, 0
+            kept.append(left)
+            removed.append(gone)
+            spans.append(runs)
+        return pa.table({"doc_id": block["doc"], "kept": pa.array(kept, pa.binary()),
+                         "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
     return run
 
@@ -237,22 +271,20 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc", "CAST(coalesce(CAST(text AS STRING), '') AS BINARY) AS text") \
-        .withColumn("tag", F.expr("hash(text)"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    plain = docs.selectExpr("CAST(doc_id AS LONG) AS doc", "CAST(coalesce(CAST(text AS STRING), '') AS BINARY) AS text")
+    size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    texts = plain.withColumn("tag", F.expr("hash(text)")).withColumn(
+        "block", F.expr(f"CAST(pmod(coalesce(doc, 0) ^ tag, {blocks}) AS INT)"))
 
-    digests = texts.where(F.octet_length("text") >= length).selectExpr("doc", "tag", "md5(text) AS digest")
+    digests = texts.where(F.octet_length("text") >= length).selectExpr("block", "doc", "tag", "md5(text) AS digest")
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"))
-    copies = digests.join(firsts, "digest").where("doc > first").select("doc", "tag", F.lit(True).alias("copy")).distinct()
-    key = ["doc", "tag"]
-    # Outer joins leave all uses of the texts alike, so that Spark shuffles them only once.
-    marked = texts.join(copies, key, "left")
-    wanted = "NOT coalesce(copy, doc IS NULL)"
-    anchors = _search(marked.where(wanted).select("doc", "tag", "text"), length, 1 + size // ANCHOR_GROUP_BYTES, earliest=False) \
-        .groupBy(*key).agg(F.collect_list("found").alias("anchors"))
-    found = _search(marked.join(anchors, key, "left").where(wanted).select("doc", "tag", "text", "anchors"), length,
-                    1 + size // STRING_GROUP_BYTES, earliest=True).groupBy(*key).agg(F.collect_list("found").alias("found"))
-    return marked.join(found, key, "left").select("doc", "text", "copy", "found").mapInArrow(
+    copies = stored(digests.join(firsts, "digest").where("doc > first").selectExpr(
+        "block", "doc AS copy_doc", "tag AS copy_tag", *[f"CAST(NULL AS BINARY) AS {c}" for c in ("docs", "tags", "sizes", "found")]),
+        "copied-texts")
+    anchors = _search(texts, copies, length, 1 + size // ANCHOR_GROUP_BYTES, blocks, earliest=False)
+    found = _search(texts, copies.unionByName(anchors), length, 1 + size // STRING_GROUP_BYTES, blocks, earliest=True)
+    return texts.groupBy("block").cogroup(copies.unionByName(found).groupBy("block")).applyInArrow(
         _without(length), "doc_id long, kept binary, n_removed long, n_spans long")
 
 

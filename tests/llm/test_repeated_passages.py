@@ -50,6 +50,7 @@ def rows():
 def test_cut_repeated_passages(spark, rows, length, monkeypatch):
     monkeypatch.setattr(repeated_passages, "ANCHOR_GROUP_BYTES", 6000)
     monkeypatch.setattr(repeated_passages, "STRING_GROUP_BYTES", 3000)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", 700)
     monkeypatch.setattr(repeated_passages, "TASK_STRINGS", 900)
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(3)
