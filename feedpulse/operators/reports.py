@@ -180,9 +180,10 @@ def late_seqs(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT
     return landing_delays(messages, seconds).where(F.col("behind") >= allowance * 1_000_000).select("seq")
 
 
-def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+def late_landings(messages: DataFrame, allowance: int = 3600, seconds: int = DEFAULT_WINDOW_SECONDS,
+                  block: int = 1 << 18) -> DataFrame:
     """Per (feed, UTC day): messages, late ones, and the allowance in seconds that leaves none late."""
-    return landing_delays(messages, seconds).groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
+    return landing_delays(messages, seconds, block).groupBy("feed", utc_day("ingest_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.coalesce(F.col("behind") >= allowance * 1_000_000, F.lit(False))).alias("n_late"),
         F.expr("CAST(coalesce(max(IF(behind >= 0, behind DIV 1000000 + 1, 0)), 0) AS BIGINT)").alias("needed_allowance_s"),
