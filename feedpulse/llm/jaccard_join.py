@@ -201,25 +201,30 @@ def _shingle_arrays(docs: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their sizes, ``apart``, the shingles that only one has, and whether the sets are similar."""
+    """Pairs (a, b) with their sizes, the shingles that ``b`` has ``added`` to ``a``, and whether the sets are similar.
+
+    ``gone`` has the shingles that ``b`` lacks, where at least three quarters of ``b`` lie in ``a``.
+    """
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .selectExpr("a", "b", "size(x) AS size_a", "size(y) AS size_b",
-                        "concat(array_except(x, y), array_except(y, x)) AS apart")
-            .selectExpr("*", f"{OF + SIMILAR} * size(apart) <= {OF - SIMILAR} * (size_a + size_b) AS similar"))
+    return (pairs.join(left, "a").join(right, "b").selectExpr("a", "b", "x", "y", "array_except(y, x) AS added")
+            .selectExpr("a", "b", "size(x) AS size_a", "size(y) AS size_b", "added", "size(y) - size(added) AS common",
+                        f"IF({OF} * (size(y) - size(added)) >= {SIMILAR} * size(y), array_except(x, y), array()) AS gone")
+            .selectExpr("*", f"{OF + SIMILAR} * common >= {SIMILAR} * (size_a + size_b) AS similar"))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of a pivot and a set that it has to be compared with.
 
-    The pivot of a signature is the set with most shared signatures.  A set
+    The pivot of a signature is its most central set, the one whose signatures
+    occur in most sets (``weight``).  It has few changes that the others lack,
+    so most of its group is similar to it.  A set
     has to share ``required`` of its ``n`` signatures with any similar set.  In
     an order common to all, the first signature that both have is therefore
     among the first n - required + 1 of each.  The order puts the pivots with
     most signatures first, which leaves a set with few pivots.
     """
-    pivots = members.groupBy("signature").agg(F.min(F.struct((-F.col("n")).alias("rank"), F.col("doc").alias("a"))).alias("pivot"))
+    pivots = members.groupBy("signature").agg(F.min(F.struct((-F.col("weight")).alias("rank"), F.col("doc").alias("a"))).alias("pivot"))
     in_order = Window.partitionBy("band", "doc").orderBy("pivot", "signature")
     first = (members.join(pivots, "signature").withColumn("place", F.row_number().over(in_order))
              .where("place <= n - required + 1").select("signature", "pivot.a", F.col("doc").alias("b")))
@@ -228,39 +233,47 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _around_pivots(compared: DataFrame) -> DataFrame:
-    """pivot, doc, the number of shingles ``apart``, and by which of them, rarest first, similar sets meet.
-
-    Let D be the shingles that only one of a set and its pivot has.  Two
-    similar sets differ in few shingles.  If one of them is far from the
-    pivot, its D is large, so the two must have a part of their D in common.
-    A set shares at least ``t`` of them with any similar set that is far from
-    the pivot, and a far set shares at least ``u`` with any similar set.  In
-    an order common to all sets around the pivot, the first common shingle is
-    therefore among the first |D| - t + 1 of the one (``any_set``) and the
-    first |D| - u + 1 of the other (``far_set``).
+    """pivot, doc, its size and the shingles by which it meets others around the pivot, rarest first.
+
+    Let y be a set that is far from the pivot P and z any set around P.  If
+    they are similar, one of two things holds:
+
+    * Both have added the same shingles to P.  At least 3/4 of z are in y, so
+      they share ``t`` = 3/4 |z| - |z & P| added ones or more.  In an order
+      common to all, the first is among the first |added| - t + 1 of each.
+    * All that they share is in P, so most of each is.  As y is far from P, z
+      must be smaller than P, and y has fewer than 3/7 (|P| - |z|) of the
+      shingles that z lacks.  So y lacks one of the first ``few`` of them.
+
+    ``any_set`` has the shingles of z, and ``far_set`` those of y.
     """
-    total, rest = OF + SIMILAR, OF - SIMILAR
+    total = OF + SIMILAR
     split = compared.where("NOT similar").select("a").distinct()
-    t = f"({rest} * (size_a - size_b) + {total} * size(apart) + {2 * total}) DIV {2 * total}"
-    u = f"({total} * size(apart) - {rest} * (size_a + size_b) + {2 * OF - 1}) DIV {2 * OF}"
-    single = compared.join(split, "a", "left_semi").selectExpr(
-        "a AS pivot", "b AS doc", "size(apart) AS n", f"size(apart) - {t} + 1 AS any_first",
-        f"IF(similar, 0, size(apart) - {u} + 1) AS far_first", "explode(apart) AS shingle")
+    around = compared.join(split, "a", "left_semi").selectExpr(
+        "a AS pivot", "b AS doc", "size_b AS size", "similar", "size(gone) AS n_gone",
+        f"greatest(1, ({SIMILAR} * size_b + {OF - 1}) DIV {OF} - common) AS t",
+        f"IF(size_a > size_b, ({SIMILAR} * (size_a - size_b) - 1) DIV {total} + 1, 0) AS few", "added", "gone")
+    single = around.selectExpr("* EXCEPT (added, gone)", "explode(concat(transform(added, s -> struct(s AS shingle, false AS lacks)), "
+                               "transform(gone, s -> struct(s AS shingle, true AS lacks)))) AS s").selectExpr("* EXCEPT (s)", "s.*")
     shared = single.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     # Shingles of one set alone come first in the order and meet nothing.
-    return (single.join(shared, ["pivot", "shingle"]).groupBy("pivot", "doc", "n", "any_first", "far_first")
-            .agg(F.expr("sort_array(collect_list(struct(sets, shingle))).shingle").alias("found"))
-            .selectExpr("pivot", "doc", "slice(found, 1, CAST(greatest(0, any_first - n + size(found)) AS INT)) AS any_set",
-                        "slice(found, 1, CAST(greatest(0, far_first - n + size(found)) AS INT)) AS far_set"))
+    return (single.join(shared, ["pivot", "shingle"]).groupBy("pivot", "doc", "size", "similar", "n_gone", "t", "few")
+            .agg(F.expr("sort_array(collect_list(struct(sets, shingle)) FILTER (WHERE NOT lacks)).shingle").alias("more"),
+                 F.expr("sort_array(collect_list(struct(sets, shingle)) FILTER (WHERE lacks)).shingle").alias("less"))
+            .selectExpr("*", "slice(more, 1, CAST(greatest(0, size(more) - t + 1) AS INT)) AS first_more",
+                        "slice(less, 1, CAST(greatest(0, few - n_gone + size(less)) AS INT)) AS first_less")
+            .selectExpr("pivot", "doc", "size", "concat(first_more, first_less) AS any_set",
+                        "IF(similar, array(), concat(first_more, less)) AS far_set"))
 
 
 def _further_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) around the same pivot that are still in different groups and may be similar."""
     known = around.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
-    far = known.selectExpr("pivot", "doc", "component", "explode(far_set) AS shingle")
-    other = known.selectExpr("pivot", "doc AS other", "component AS its", "explode(any_set) AS shingle")
-    return far.join(other, ["pivot", "shingle"]).where("component != its").select(
+    far = known.selectExpr("pivot", "doc", "size", "component", "explode(far_set) AS shingle")
+    other = known.selectExpr("pivot", "doc AS other", "size AS its_size", "component AS its", "explode(any_set) AS shingle")
+    return far.join(other, ["pivot", "shingle"]).where(
+        f"component != its AND {SIMILAR} * size <= {OF} * its_size AND {SIMILAR} * its_size <= {OF} * size").select(
         F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
@@ -276,12 +289,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     by_signature = Window.partitionBy("signature")
     met = (set_signatures(docs.select("text"))
            .withColumn("low", F.min("set_id").over(by_signature)).withColumn("high", F.max("set_id").over(by_signature))
+           .withColumn("sets", F.count(F.lit(1)).over(by_signature))
            .where("low != high").drop("low", "high"))
     met = stored(met, "shared-signatures").distinct()
-    enough = (met.groupBy("band", "set_id").agg(F.count(F.lit(1)).alias("n"), F.max("required").alias("required"))
-              .where("n >= required").select("band", "set_id", "n", "required"))
-    members = (met.drop("required").join(enough, ["band", "set_id"]).join(classes, "set_id")
-               .select("signature", "band", F.col("first").alias("doc"), "n", "required"))
+    enough = (met.groupBy("band", "set_id").agg(F.count(F.lit(1)).alias("n"), F.max("required").alias("required"),
+                                                   F.sum("sets").alias("weight"))
+              .where("n >= required").select("band", "set_id", "n", "required", "weight"))
+    members = (met.drop("required", "sets").join(enough, ["band", "set_id"]).join(classes, "set_id")
+               .select("signature", "band", F.col("first").alias("doc"), "n", "required", "weight"))
     to_pivots = stored(_pairs_with_pivots(stored(members, "signature-members")), "pairs-with-pivots")
 
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text").join(
