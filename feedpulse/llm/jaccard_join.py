@@ -20,13 +20,15 @@ the pigeonhole principle over a partition of the universe of shingles:
   text is compared.
 
 Documents with equal sets are one class and take part once.  The sets that
-share a segment are not compared pair by pair but with the one that meets most
-others, the pivot.  Two sets that are both similar to the pivot are joined
-already.  If one of them is not, the two must differ from the pivot in some of
-the same shingles, so further pairs are looked up by such shingles, rare ones
-first.  A group of many copies thus costs a multiple of its size, not its
+share a segment are not compared pair by pair but with the most central one,
+the pivot.  Two sets that are both similar to the pivot are joined already.  If
+one of them is not, the two must have added some of the same shingles to the
+pivot, or lack some of the same, so further pairs are looked up by such
+shingles.  A group of many copies thus costs a multiple of its size, not its
 square.
 
+Shingles and sets are told apart by 64-bit hashes.
+
 A word is a run of characters other than ASCII white space; A-Z are compared
 in lower case.  A text of fewer than five words is one shingle.  A null or
 empty text has an empty set and is linked with nothing.  Equal rows form one
@@ -149,21 +151,20 @@ def signatures(s: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
         yield low // 2, *_band_signatures(s, low // 2)
 
 
-def _set_ids(s: np.ndarray) -> tuple[int, int]:
-    """Two independent 64-bit hashes of a set."""
-    return int(_mix(s).sum(dtype=np.uint64).view(np.int64)), int(_mix(s ^ _MIX).sum(dtype=np.uint64).view(np.int64))
+def _set_id(s: np.ndarray) -> int:
+    return int(_mix(s).sum(dtype=np.uint64).view(np.int64))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the two hashes set_id and set_check of every document's set."""
+    """doc_id, n_shingles and set_id, a hash of the set, of every document."""
     def run(batches):
         for batch in batches:
-            rows = [(len(s), *_set_ids(s)) for s in map(shingles, batch.column(1).to_pylist())]
-            columns = zip(*rows, strict=True) if rows else [()] * 3
+            rows = [(len(s), _set_id(s)) for s in map(shingles, batch.column(1).to_pylist())]
+            columns = zip(*rows, strict=True) if rows else [()] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
-                                             ["doc_id", "n_shingles", "set_id", "set_check"])
+                                             ["doc_id", "n_shingles", "set_id"])
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, set_check long")
+        run, "doc_id long, n_shingles long, set_id long")
 
 
 def set_signatures(docs: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def set_signatures(docs: DataFrame) -> DataFrame:
             rows, found = [], []
             for text in batch.column(0):
                 s = shingles(text.as_py())
-                set_id = _set_ids(s)[0]
+                set_id = _set_id(s)
                 if len(s) and set_id not in seen:
                     seen.add(set_id)
                     for band, of_band, required in signatures(s):
@@ -190,27 +191,32 @@ def set_signatures(docs: DataFrame) -> DataFrame:
         "explode(signatures) AS signature", "set_id", "band", "required")
 
 
-def _shingle_arrays(docs: DataFrame) -> DataFrame:
-    """doc_id and the array of shingle hashes."""
+def _shingle_arrays(texts: DataFrame) -> DataFrame:
+    """set_id and the array of shingle hashes, once for each set in a task."""
     def run(batches):
+        seen = set()
         for batch in batches:
-            sets = [shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["doc_id", "shingles"])
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>")
+            found = {_set_id(s): s.view(np.int64) for s in map(shingles, batch.column(0).to_pylist())}
+            found = {k: s for k, s in found.items() if k not in seen}
+            seen.update(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_id", "shingles"])
+    return texts.select("text").mapInArrow(run, "set_id long, shingles array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with their sizes, the shingles that ``b`` has ``added`` to ``a``, and whether the sets are similar.
+def _shared_signatures(found: DataFrame) -> DataFrame:
+    """set_id, band, required and the signatures that other sets have too, for sets that share enough of them.
 
-    ``gone`` has the shingles that ``b`` lacks, where at least three quarters of ``b`` lie in ``a``.
+    ``weight`` adds up how often these signatures occur.
     """
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.join(left, "a").join(right, "b").selectExpr("a", "b", "x", "y", "array_except(y, x) AS added")
-            .selectExpr("a", "b", "size(x) AS size_a", "size(y) AS size_b", "added", "size(y) - size(added) AS common",
-                        f"IF({OF} * (size(y) - size(added)) >= {SIMILAR} * size(y), array_except(x, y), array()) AS gone")
-            .selectExpr("*", f"{OF + SIMILAR} * common >= {SIMILAR} * (size_a + size_b) AS similar"))
+    by_signature = Window.partitionBy("signature")
+    return (found.withColumn("low", F.min("set_id").over(by_signature)).withColumn("high", F.max("set_id").over(by_signature))
+            .withColumn("sets", F.count(F.lit(1)).over(by_signature)).where("low != high")
+            .groupBy("set_id", "band").agg(F.max("required").alias("required"),
+                                           F.collect_set(F.struct("signature", "sets")).alias("shared"))
+            .where("size(shared) >= required")
+            .selectExpr("set_id", "band", "required", "aggregate(shared, 0L, (total, s) -> total + s.sets) AS weight",
+                        "shared.signature AS signatures"))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
@@ -219,59 +225,71 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
     The pivot of a signature is its most central set, the one whose signatures
     occur in most sets (``weight``).  It has few changes that the others lack,
     so most of its group is similar to it.  A set
-    has to share ``required`` of its ``n`` signatures with any similar set.  In
+    has to share ``required`` of its n signatures with any similar set.  In
     an order common to all, the first signature that both have is therefore
-    among the first n - required + 1 of each.  The order puts the pivots with
-    most signatures first, which leaves a set with few pivots.
+    among the first n - required + 1 of each.  The order puts the most central
+    pivots first, which leaves a set with few pivots.
     """
-    pivots = members.groupBy("signature").agg(F.min(F.struct((-F.col("weight")).alias("rank"), F.col("doc").alias("a"))).alias("pivot"))
-    in_order = Window.partitionBy("band", "doc").orderBy("pivot", "signature")
-    first = (members.join(pivots, "signature").withColumn("place", F.row_number().over(in_order))
-             .where("place <= n - required + 1").select("signature", "pivot.a", F.col("doc").alias("b")))
-    several = first.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    return first.join(several, "signature", "left_semi").where("a != b").select("a", "b").distinct()
+    by_signature = Window.partitionBy("signature")
+    pivots = (members.selectExpr("set_id", "band", "size(signatures) - required + 1 AS first", "-weight AS rank",
+                                 "explode(signatures) AS signature")
+              .withColumn("pivot", F.min(F.struct("rank", "set_id")).over(by_signature)))
+    first = (pivots.groupBy("set_id", "band").agg(F.expr("slice(sort_array(collect_list(struct(pivot, signature))), 1, "
+                                                         "CAST(first(first) AS INT))").alias("first"))
+             .selectExpr("set_id AS b", "explode(first) AS s").selectExpr("s.signature", "s.pivot.set_id AS a", "b"))
+    return (first.withColumn("sets", F.count(F.lit(1)).over(by_signature)).where("sets > 1 AND a != b")
+            .select("a", "b").distinct())
 
 
-def _around_pivots(compared: DataFrame) -> DataFrame:
-    """pivot, doc, its size and the shingles by which it meets others around the pivot, rarest first.
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their sizes, ``common`` shingles, both sets as x and y, and whether they are similar."""
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    return (pairs.join(left, "a").join(right, "b")
+            .selectExpr("*", "size(x) AS size_a", "size(y) AS size_b", "size(array_intersect(x, y)) AS common")
+            .selectExpr("*", f"{OF + SIMILAR} * common >= {SIMILAR} * (size_a + size_b) AS similar"))
+
+
+def _around_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with a pivot, whether they are similar, and the shingles by which b meets others around the pivot.
 
     Let y be a set that is far from the pivot P and z any set around P.  If
     they are similar, one of two things holds:
 
     * Both have added the same shingles to P.  At least 3/4 of z are in y, so
-      they share ``t`` = 3/4 |z| - |z & P| added ones or more.  In an order
-      common to all, the first is among the first |added| - t + 1 of each.
-    * All that they share is in P, so most of each is.  As y is far from P, z
+      they share t = 3/4 |z| - |z & P| added ones or more.  In an order common
+      to all, the first is among the first |added| - t + 1 of each (``added``).
+    * All that they share is in P, so 3/4 of each are.  As y is far from P, z
       must be smaller than P, and y has fewer than 3/7 (|P| - |z|) of the
-      shingles that z lacks.  So y lacks one of the first ``few`` of them.
+      shingles that z lacks (``gone``).  So y lacks one of any ``few`` of them.
 
-    ``any_set`` has the shingles of z, and ``far_set`` those of y.
+    A pivot with a single partner needs none of this.
     """
-    total = OF + SIMILAR
-    split = compared.where("NOT similar").select("a").distinct()
-    around = compared.join(split, "a", "left_semi").selectExpr(
-        "a AS pivot", "b AS doc", "size_b AS size", "similar", "size(gone) AS n_gone",
-        f"greatest(1, ({SIMILAR} * size_b + {OF - 1}) DIV {OF} - common) AS t",
-        f"IF(size_a > size_b, ({SIMILAR} * (size_a - size_b) - 1) DIV {total} + 1, 0) AS few", "added", "gone")
-    single = around.selectExpr("* EXCEPT (added, gone)", "explode(concat(transform(added, s -> struct(s AS shingle, false AS lacks)), "
-                               "transform(gone, s -> struct(s AS shingle, true AS lacks)))) AS s").selectExpr("* EXCEPT (s)", "s.*")
-    shared = single.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    # Shingles of one set alone come first in the order and meet nothing.
-    return (single.join(shared, ["pivot", "shingle"]).groupBy("pivot", "doc", "size", "similar", "n_gone", "t", "few")
-            .agg(F.expr("sort_array(collect_list(struct(sets, shingle)) FILTER (WHERE NOT lacks)).shingle").alias("more"),
-                 F.expr("sort_array(collect_list(struct(sets, shingle)) FILTER (WHERE lacks)).shingle").alias("less"))
-            .selectExpr("*", "slice(more, 1, CAST(greatest(0, size(more) - t + 1) AS INT)) AS first_more",
-                        "slice(less, 1, CAST(greatest(0, few - n_gone + size(less)) AS INT)) AS first_less")
-            .selectExpr("pivot", "doc", "size", "concat(first_more, first_less) AS any_set",
-                        "IF(similar, array(), concat(first_more, less)) AS far_set"))
+    together = pairs.withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("a")) - 1)
+    t = f"greatest(1, ({SIMILAR} * size_b + {OF - 1}) DIV {OF} - common)"
+    return _compared(together, sets).selectExpr(
+        "a", "b", "size_b AS size", "similar",
+        f"IF(others > 0, slice(sort_array(array_except(y, x)), 1, CAST(size_b - common - {t} + 1 AS INT)), array()) AS added",
+        f"IF(others > 0 AND {OF} * common >= {SIMILAR} * size_b, array_except(x, y), array()) AS gone",
+        f"IF(size_a > size_b, ({SIMILAR} * (size_a - size_b) - 1) DIV {OF + SIMILAR} + 1, 0) AS few")
 
 
 def _further_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) around the same pivot that are still in different groups and may be similar."""
-    known = around.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
-    far = known.selectExpr("pivot", "doc", "size", "component", "explode(far_set) AS shingle")
-    other = known.selectExpr("pivot", "doc AS other", "size AS its_size", "component AS its", "explode(any_set) AS shingle")
+    split = around.where("NOT similar").select("a").distinct()
+    known = (around.join(split, "a", "left_semi").join(groups.withColumnRenamed("node", "b"), "b", "left")
+             .withColumn("component", F.coalesce("component", "b")))
+    one = ["a AS pivot", "b AS doc", "size", "component"]
+    added = known.selectExpr(*one, "similar", "explode(added) AS shingle")
+    # Of the shingles that a set lacks, those that fewest others lack come first.
+    gone = known.selectExpr(*one, "similar", "few", "explode(gone) AS shingle")
+    lacking = gone.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("sets"))
+    rarest = (gone.where("few > 0").join(lacking, ["pivot", "shingle"]).groupBy("pivot", "doc", "size", "component")
+              .agg(F.expr("slice(sort_array(collect_list(struct(sets, shingle))), 1, CAST(first(few) AS INT)).shingle").alias("rarest"))
+              .selectExpr("pivot", "doc", "size", "component", "explode(rarest) AS shingle"))
+    far = added.unionByName(gone.drop("few")).where("NOT similar").drop("similar")
+    other = added.drop("similar").unionByName(rarest).selectExpr(
+        "pivot", "shingle", "doc AS other", "size AS its_size", "component AS its")
     return far.join(other, ["pivot", "shingle"]).where(
         f"component != its AND {SIMILAR} * size <= {OF} * its_size AND {SIMILAR} * its_size <= {OF} * size").select(
         F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
@@ -283,35 +301,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text; it is read three times.
     """
     known = stored(shingle_sets(docs), "shingle-sets")
-    classes = stored(known.where("n_shingles > 0").groupBy("set_id", "set_check").agg(
-        F.min("doc_id").alias("first")), "set-classes")
-
-    by_signature = Window.partitionBy("signature")
-    met = (set_signatures(docs.select("text"))
-           .withColumn("low", F.min("set_id").over(by_signature)).withColumn("high", F.max("set_id").over(by_signature))
-           .withColumn("sets", F.count(F.lit(1)).over(by_signature))
-           .where("low != high").drop("low", "high"))
-    met = stored(met, "shared-signatures").distinct()
-    enough = (met.groupBy("band", "set_id").agg(F.count(F.lit(1)).alias("n"), F.max("required").alias("required"),
-                                                   F.sum("sets").alias("weight"))
-              .where("n >= required").select("band", "set_id", "n", "required", "weight"))
-    members = (met.drop("required", "sets").join(enough, ["band", "set_id"]).join(classes, "set_id")
-               .select("signature", "band", F.col("first").alias("doc"), "n", "required", "weight"))
-    to_pivots = stored(_pairs_with_pivots(stored(members, "signature-members")), "pairs-with-pivots")
+    members = stored(_shared_signatures(set_signatures(docs.select("text"))), "shared-signatures")
+    to_pivots = stored(_pairs_with_pivots(members), "pairs-with-pivots")
 
+    # One text of each set that takes part.
+    met = to_pivots.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    firsts = known.join(met, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text").join(
-        to_pivots.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        firsts.select("doc_id"), "doc_id", "left_semi")
     sets = stored(_shingle_arrays(texts), "shingle-arrays")
-    compared = stored(_compared(to_pivots, sets), "compared-with-pivots")
-    links = compared.where("similar").select("a", "b")
-    around = stored(_around_pivots(compared), "sets-around-pivots")
+    around = stored(_around_pivots(to_pivots, sets), "sets-around-pivots")
+    links = around.where("similar").select("a", "b")
     pairs = stored(_further_pairs(around, connected_components(links)), "further-pairs")
     groups = connected_components(links.unionByName(_compared(pairs, sets).where("similar").select("a", "b")))
 
-    of_class = classes.join(groups, F.col("first") == F.col("node"), "left").select(
-        "set_id", "set_check", F.coalesce("component", "first").alias("component"))
-    return known.join(of_class, ["set_id", "set_check"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    sized = known.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
+    lowest = sized.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    return sized.join(lowest, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
