@@ -16,6 +16,7 @@ form a source of their own.  A repeated row counts as a document of its own.
 An empty table gives an empty mix.
 """
 
+import random
 from collections.abc import Sequence
 
 import pandas as pd
@@ -31,7 +32,7 @@ MAX_PASSES = 2
 SEED = 17
 
 # The words that the knapsack fills exactly; longer remainders are first cut
-# down by taking whole documents, longest first.
+# down by taking one more document of seeded lengths.
 KNAPSACK_WORDS = 1 << 14
 
 # Seeded hashes are split into this many ranges, so that the documents of one
@@ -101,12 +102,19 @@ def fit_lengths(lengths: list[int], counts: list[int], budget: int, knapsack_wor
         return list(counts)
     taken = [c * budget // total for c in counts]
     room = budget - sum(n * t for n, t in zip(lengths, taken, strict=True))
-    for i in range(len(lengths) - 1, -1, -1):
-        more = min(counts[i] - taken[i], max(0, room - knapsack_words) // lengths[i])
+    # What rounding down has left over goes to lengths drawn by the share that each has lost.
+    draws = random.Random(SEED)
+    lost = [(draws.random() * total / (c * budget % total), i) for i, c in enumerate(counts) if c * budget % total]
+    for _, i in sorted(lost):
+        if knapsack_words < room and lengths[i] <= room:
+            taken[i] += 1
+            room -= lengths[i]
+    # The knapsack prefers the lengths that come first, so they come in seeded order too.
+    order = draws.sample(range(len(lengths)), len(lengths))
+    extra = knapsack([lengths[i] for i in order], [counts[i] - taken[i] for i in order], room)
+    for i, more in zip(order, extra, strict=True):
         taken[i] += more
-        room -= more * lengths[i]
-    extra = knapsack(lengths, [c - t for c, t in zip(counts, taken, strict=True)], room)
-    return [t + e for t, e in zip(taken, extra, strict=True)]
+    return taken
 
 
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:

@@ -106,3 +106,11 @@ def test_components(spark):
     links = [(k, k + 1) for k in range(10, 30)] + [(5, 40), (41, 40), (7, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**{k: 10 for k in range(11, 31)}, 40: 5, 41: 5}
+
+
+def test_mix_leans_to_no_length():
+    lengths = list(range(100, 3100))
+    taken = source_mix.fit_lengths(lengths, [1] * len(lengths), sum(lengths) // 2)
+    words = sum(n * t for n, t in zip(lengths, taken, strict=True))
+    assert words == sum(lengths) // 2 and max(taken) == 1
+    assert abs(words / sum(taken) / (sum(lengths) / len(lengths)) - 1) < 0.05
