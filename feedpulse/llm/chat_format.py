@@ -4,8 +4,8 @@ A chat service that logs the whole conversation after every turn stores each
 one many times, every time a little longer.  A rolling hash over the turns
 (role and text, in order) identifies every prefix of every conversation; one
 that is a prefix of a longer one, or a later copy of an equal one, is dropped.
-The rest is rendered, in parts of at most ``PART_TURNS`` turns, so that no row
-grows without bound.
+The rest is rendered, each as one text, or on request in parts of at most
+``part_turns`` turns.
 
 Turns are ordered by ``turn`` (null last), then role and text.  A repeated row
 counts once.  A null role is rendered as ``unknown`` and a null text as an
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from feedpulse.sources.messages import table_path
 from feedpulse.sources.sinks import stored
 
-PART_TURNS = 64
-
 # Turn numbers in a block; a long conversation is hashed block by block.
 BLOCK_TURNS = 1024
 
@@ -73,14 +71,14 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
     return whole.join(inner, ["place", "h1", "h2"], "left_anti").select("conv_id", F.col("place").alias("n_turns"))
 
 
-def render_conversations(turns: DataFrame, template: str = TURN_TEMPLATE, part_turns: int = PART_TURNS) -> DataFrame:
+def render_conversations(turns: DataFrame, template: str = TURN_TEMPLATE, part_turns: int | None = None) -> DataFrame:
     """conv_id, n_turns, part and text of every maximal conversation."""
     hashed = stored(prefix_hashes(turns), "turn-prefixes")
     before, between, after = template.replace("{text}", "{role}").split("{role}")
     line = F.concat(F.lit(before), F.coalesce("role", F.lit("unknown")), F.lit(between), F.coalesce("text", F.lit("")),
                     F.lit(after))
     return (hashed.join(maximal_conversations(hashed), "conv_id")
-            .withColumn("part", F.floor((F.col("place") - 1) / part_turns))
+            .withColumn("part", F.floor((F.col("place") - 1) / part_turns) if part_turns else F.lit(0).cast("long"))
             .groupBy("conv_id", "n_turns", "part").agg(F.array_sort(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
             .select("conv_id", "n_turns", "part", F.array_join("lines.line", "").alias("text")))
 
