@@ -1,8 +1,9 @@
 """Recognise licences in documents by their sentences.
 
 Texts are cut into sentences and normalised (lower case, letters and digits
-only).  Known licence sentences get identifiers; a version number or the like
-is part of the pattern.  The sequence of identifiers of a document is then
+only).  Known licence sentences get identifiers, in order of their place where
+line breaks alone part several; a version number or the like is part of the
+pattern.  The sequence of identifiers of a document is then
 matched against ordered rules: a rule names a licence and the sentences, in a
 row, that grant it.  Sentences that a rule has used are not used again, so a
 full licence text is not also taken for its short notice.
@@ -60,16 +61,16 @@ RULES = (
 
 # A sentence ends at closing punctuation before white space, or at an empty line.
 _SENTENCE_END = r"(?<=[.!?;:])\\s+|\\n\\s*\\n"
-_HINT = r"(?i)licen[sc]e|permission|copyright|redistribut|warrant|rights reserved|public domain|cc0|endorse"
+_HINT = r"(?i)licen[sc]e|permission|copyright|redistribut|warrant|rights\W+reserved|public\W+domain|cc0|endorse"
 
 
 def licence_sentences(docs: DataFrame) -> DataFrame:
     """doc_id and the identifiers of its licence sentences, in order, as one text such as ``|a|b|``."""
-    known = " ".join(f"WHEN s RLIKE r'{pattern}' THEN '{name}'" for name, pattern in SENTENCES.items())
+    known = ", ".join(f"struct(regexp_instr(s, r'{pattern}') AS place, '{name}' AS id)" for name, pattern in SENTENCES.items())
     return (docs.selectExpr("doc_id", f"filter(split(coalesce(CAST(text AS STRING), ''), '{_SENTENCE_END}'), "
                                       f"s -> s RLIKE r'{_HINT}') AS sentences")
             .selectExpr("doc_id", "transform(sentences, s -> trim(regexp_replace(lower(s), '[^\\\\p{L}\\\\p{N}]+', ' '))) AS s")
-            .selectExpr("doc_id", f"filter(transform(s, s -> CASE {known} END), s -> s IS NOT NULL) AS ids")
+            .selectExpr("doc_id", f"flatten(transform(s, s -> array_sort(filter(array({known}), k -> k.place > 0)).id)) AS ids")
             .selectExpr("doc_id", "CASE WHEN size(ids) = 0 THEN '' ELSE concat('|', array_join(ids, '||'), '|') END AS ids"))
 
 
@@ -85,7 +86,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     return licence_sentences(docs).select(
         "doc_id", F.when(F.col("ids") != "", licences).otherwise(none).alias("licences"),
-        F.when(F.col("ids") != "", F.split(F.trim(F.lit("|"), "ids"), r"\|\|")).otherwise(none).alias("sentences"))
+        F.when(F.col("ids") != "", F.split(F.trim("ids", F.lit("|")), r"\|\|")).otherwise(none).alias("sentences"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

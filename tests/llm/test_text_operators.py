@@ -160,3 +160,13 @@ def test_token_counts_follow_edits():
             new = rng.choice(["", " ", "word", " word", "'s", "\n ", "7"])
             text, tree, _ = token_counts.apply_edit(text, tree, start, start + rng.choice([0, 1, 9, 300]), new, count)
             assert tree.sums[1] == count(text) and sum(tree.chars) == len(text)
+
+
+def test_wrapped_and_double_notices(spark):
+    # Made-up notices, parted by single line breaks only.
+    rows = [(1, "All rights\nreserved"), (2, "dedicated to the public\ndomain"),
+            (3, "Released under the MIT License\nAll rights reserved"), (4, None)]
+    found = {r.doc_id: r for r in license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].licences for i in (1, 2, 3, 4)] == [
+        ["All rights reserved"], ["CC0-1.0"], ["MIT", "All rights reserved"], []]
+    assert found[3].sentences == ["mit_notice", "reserved"]
