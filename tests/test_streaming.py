@@ -9,6 +9,7 @@ from feedpulse.plans.flows import first_post_documents, first_posts, window_metr
 from feedpulse.operators.parse import classify
 from feedpulse.schema import MESSAGE_SCHEMA, POSTS_SCHEMA
 from feedpulse.streaming import jobs
+from feedpulse.streaming.first_copy import N_GROUPS, first_copies_stream, with_lateness
 from tests.helpers import T0, hand_window_rows, listing, messages, ts
 
 NOW = {"availableNow": True}
@@ -62,6 +63,19 @@ def test_late_earlier_copy_wins(spark, workdir):
     assert '"first"' in got["x"]
 
 
+def test_first_copy_state_is_kept_by_group(spark, workdir):
+    landed, out = os.path.join(workdir, "landed"), os.path.join(workdir, "firsts")
+    rows = spark.range(2200).selectExpr("CAST(id % 1100 AS STRING) AS key", f"CAST({T0} + id AS TIMESTAMP) AS at",
+                                        "id AS seq", "CAST(id AS STRING) AS text")
+    rows.write.parquet(landed)
+    stream = with_lateness(spark.readStream.schema(rows.schema).parquet(landed), "at", "1 minute")
+    query = jobs.start(first_copies_stream(stream, "key", "at", ["seq"], "text", "1 minute"), out, os.path.join(workdir, "ck"), trigger=NOW)
+    query.awaitTermination()
+    # A call for every key would make the job hundreds of times slower on a large feed.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= N_GROUPS < 1100
+    assert {r._key: r._payload for r in spark.read.parquet(out).collect()} == {str(k): str(k) for k in range(1100)}
+
+
 def test_window_metric_stream_equals_batch(spark, workdir):
     rows = hand_window_rows()
     posts = first_posts(messages(spark, rows)).select(*POSTS_SCHEMA.fieldNames())
