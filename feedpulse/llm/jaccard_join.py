@@ -60,6 +60,9 @@ SINGLE_COST = 4
 # Similar sets share this part of their signatures at least, so that long
 # texts with a few common passages are not compared.
 LEAST_SHARED = 1 / 20
+# Bits of a sketch, and rows that a task takes apart at a time.
+SKETCH_BITS = 512
+ROWS_AT_ONCE = 500
 # In this partition practically every shingle has a segment to itself.
 FINEST = 1 << 40
 
@@ -155,10 +158,26 @@ def _set_id(s: np.ndarray) -> int:
     return int(_mix(s).sum(dtype=np.uint64).view(np.int64))
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """For each of some classes of shingles, a bit that tells whether the set has an odd number of them.
+
+    Two sets differ in as many shingles as bits at least.
+    """
+    odd = np.bincount((_mix(s) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces, as the shingles of a batch take several times its memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id, a hash of the set, of every document."""
     def run(batches):
-        for batch in batches:
+        for batch in _small(batches):
             rows = [(len(s), _set_id(s)) for s in map(shingles, batch.column(1).to_pylist())]
             columns = zip(*rows, strict=True) if rows else [()] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
@@ -171,7 +190,7 @@ def set_signatures(docs: DataFrame) -> DataFrame:
     """signature, set_id, band and required, once for each set in a task."""
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in _small(batches):
             rows, found = [], []
             for text in batch.column(0):
                 s = shingles(text.as_py())
@@ -192,16 +211,17 @@ def set_signatures(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_arrays(texts: DataFrame) -> DataFrame:
-    """set_id and the array of shingle hashes, once for each set in a task."""
+    """set_id, the array of shingle hashes and the sketch, once for each set in a task."""
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in _small(batches):
             found = {_set_id(s): s.view(np.int64) for s in map(shingles, batch.column(0).to_pylist())}
             found = {k: s for k, s in found.items() if k not in seen}
             seen.update(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_id", "shingles"])
-    return texts.select("text").mapInArrow(run, "set_id long, shingles array<long>")
+                [pa.array(list(found), pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (
+                    list(found.values()), [sketch(s.view(np.uint64)) for s in found.values()]))], ["set_id", "shingles", "sketch"])
+    return texts.select("text").mapInArrow(run, "set_id long, shingles array<long>, sketch array<long>")
 
 
 def _shared_signatures(found: DataFrame) -> DataFrame:
@@ -244,7 +264,7 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) with their sizes, ``common`` shingles, both sets as x and y, and whether they are similar."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"), "sketch")
     return (pairs.join(left, "a").join(right, "b")
             .selectExpr("*", "size(x) AS size_a", "size(y) AS size_b", "size(array_intersect(x, y)) AS common")
             .selectExpr("*", f"{OF + SIMILAR} * common >= {SIMILAR} * (size_a + size_b) AS similar"))
@@ -258,7 +278,7 @@ def _around_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     * Both have added the same shingles to P.  At least 3/4 of z are in y, so
       they share t = 3/4 |z| - |z & P| added ones or more.  In an order common
-      to all, the first is among the first |added| - t + 1 of each (``added``).
+      to all, the first is among the first |added| - t + 1 (``first``) of each.
     * All that they share is in P, so 3/4 of each are.  As y is far from P, z
       must be smaller than P, and y has fewer than 3/7 (|P| - |z|) of the
       shingles that z lacks (``gone``).  So y lacks one of any ``few`` of them.
@@ -268,30 +288,40 @@ def _around_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     together = pairs.withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("a")) - 1)
     t = f"greatest(1, ({SIMILAR} * size_b + {OF - 1}) DIV {OF} - common)"
     return _compared(together, sets).selectExpr(
-        "a", "b", "size_b AS size", "similar",
-        f"IF(others > 0, slice(sort_array(array_except(y, x)), 1, CAST(size_b - common - {t} + 1 AS INT)), array()) AS added",
+        "a", "b", "size_b AS size", "sketch", "similar", "IF(others > 0, array_except(y, x), array()) AS added",
+        f"size_b - common - {t} + 1 AS first",
         f"IF(others > 0 AND {OF} * common >= {SIMILAR} * size_b, array_except(x, y), array()) AS gone",
         f"IF(size_a > size_b, ({SIMILAR} * (size_a - size_b) - 1) DIV {OF + SIMILAR} + 1, 0) AS few")
 
 
+def _rarest(shingles: DataFrame) -> DataFrame:
+    """Of the shingles of each set around a pivot, the ``n`` that fewest sets have there."""
+    return (shingles.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("pivot", "shingle"))).where("n > 0")
+            .groupBy("pivot", "doc", "component", "similar")
+            .agg(F.expr("slice(sort_array(collect_list(struct(sets, shingle))), 1, CAST(first(n) AS INT))").alias("rarest"))
+            .selectExpr("pivot", "doc", "component", "similar", "inline(rarest)").where("sets > 1").drop("sets"))
+
+
 def _further_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) around the same pivot that are still in different groups and may be similar."""
+    """Pairs (a, b) around the same pivot that are still in different groups and may be similar.
+
+    Their sketches are compared as they meet, so few other pairs are left.
+    """
     split = around.where("NOT similar").select("a").distinct()
     known = (around.join(split, "a", "left_semi").join(groups.withColumnRenamed("node", "b"), "b", "left")
              .withColumn("component", F.coalesce("component", "b")))
-    one = ["a AS pivot", "b AS doc", "size", "component"]
-    added = known.selectExpr(*one, "similar", "explode(added) AS shingle")
-    # Of the shingles that a set lacks, those that fewest others lack come first.
-    gone = known.selectExpr(*one, "similar", "few", "explode(gone) AS shingle")
-    lacking = gone.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("sets"))
-    rarest = (gone.where("few > 0").join(lacking, ["pivot", "shingle"]).groupBy("pivot", "doc", "size", "component")
-              .agg(F.expr("slice(sort_array(collect_list(struct(sets, shingle))), 1, CAST(first(few) AS INT)).shingle").alias("rarest"))
-              .selectExpr("pivot", "doc", "size", "component", "explode(rarest) AS shingle"))
-    far = added.unionByName(gone.drop("few")).where("NOT similar").drop("similar")
-    other = added.drop("similar").unionByName(rarest).selectExpr(
-        "pivot", "shingle", "doc AS other", "size AS its_size", "component AS its")
+    one = ["a AS pivot", "b AS doc", "component", "similar"]
+    added = _rarest(known.selectExpr(*one, "first AS n", "explode(added) AS shingle"))
+    gone = known.selectExpr(*one, "few AS n", "explode(gone) AS shingle")
+    far = added.unionByName(gone.drop("n")).where("NOT similar").drop("similar")
+    other = added.unionByName(_rarest(gone)).drop("similar")
+    sizes = known.selectExpr("b AS doc", "size", "sketch").distinct()
+    far, other = far.join(sizes, "doc"), other.join(sizes, "doc").selectExpr(
+        "pivot", "shingle", "doc AS other", "size AS its_size", "component AS its", "sketch AS its_sketch")
+    bits = " + ".join(f"bit_count(sketch[{i}] ^ its_sketch[{i}])" for i in range(SKETCH_BITS // 64))
     return far.join(other, ["pivot", "shingle"]).where(
-        f"component != its AND {SIMILAR} * size <= {OF} * its_size AND {SIMILAR} * its_size <= {OF} * size").select(
+        f"component != its AND {OF + SIMILAR} * ({bits}) <= {OF - SIMILAR} * (size + its_size) "
+        f"AND {SIMILAR} * size <= {OF} * its_size AND {SIMILAR} * its_size <= {OF} * size").select(
         F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,15 @@ def test_similar_groups(spark, docs, texts):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(5)
+    for n in (1, 20, 300, 4000):
+        whole = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+        for kept in (0, n // 2, n - n // 10, n):
+            a, b = (jaccard_join.sketch(s) for s in (whole, whole[:kept]))
+            assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(whole) - kept
+
+
 def test_large_group_of_near_copies(spark):
     """Made-up copies of one text with one to nine changed words, so that many fall just below the threshold."""
     rng = random.Random(8)

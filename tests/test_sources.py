@@ -1,12 +1,15 @@
 """Readers: scan spreading and the bounded-state dedup stream."""
 
+import glob
 import os
+import tempfile
 from unittest.mock import MagicMock
 
 from feedpulse.operators.reports import late_landings
 from feedpulse.schema import MESSAGE_SCHEMA
 from feedpulse.sources.kafka import read_kafka, start_kafka
 from feedpulse.sources.messages import read_messages, spread, table_path
+from feedpulse.sources.sinks import stored
 from feedpulse.streaming import jobs
 from tests.helpers import T0, listing, messages
 
@@ -76,3 +79,13 @@ def test_late_landings_do_not_depend_on_blocks(spark, small):
     landed = read_messages(spark, table_path(small, "feed_messages"))
     whole, split = (sorted(map(tuple, late_landings(landed, block=b).collect())) for b in (1 << 18, 7))
     assert whole == split and any(n_late for _, _, _, n_late, _ in whole)
+
+
+def test_storing_rows_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*"))
+
+    before, rows = shuffle_files(), spark.range(1000).repartition(5, "id")
+    assert stored(rows, "shuffled").count() == 1000
+    # Counting the rows leaves a shuffle of its own, with a row for each task.
+    assert sum(os.path.getsize(f) for f in shuffle_files() - before) < 1000
