@@ -114,3 +114,9 @@ def test_text_after_a_body_makes_it_malformed(spark):
               whole + ",{}": "malformed", whole + "]": "malformed", whole + "}": "malformed", whole + ",": "malformed", '{"a":1}': "no_post"}
     found = classify(messages(spark, [(i, T0, b) for i, b in enumerate(bodies)])).select("seq", "status").collect()
     assert [r.status for r in sorted(found)] == list(bodies.values())
+
+
+def test_a_filter_does_not_classify_again(spark):
+    posts = extract_posts(classify(messages(spark, [(0, T0, listing({"id": "a"}))])))
+    plan = posts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "Filter" in line and "variant" in line.lower()] == []
