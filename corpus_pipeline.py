@@ -26,13 +26,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality_rules.with_ledger(docs).where(quality_rules.passes(quality_rules.POLICIES["v1"])).select("row.*")
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``row_no``, a number that tells the rows apart, and ``row``, all columns.
+
+    That number is the doc_id where no row lacks it or shares it.  Else the
+    rows are numbered anew, and stored with their texts, as the numbers have
+    to stay the same whenever they are read.
+    """
+    own = F.expr("try_cast(doc_id AS BIGINT)")
+    n, different = docs.agg(F.count(F.lit(1)), F.count_distinct(own)).first()
+    if n == different:
+        return docs.select(own.alias("row_no"), F.struct("*").alias("row"))
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row")), "numbered-rows")
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest doc_id.
 
-    Rows are told apart by a number of their own, as a doc_id may be null or
-    come several times.
+    A doc_id may be null or come several times.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row")), "numbered-rows")
+    rows = numbered_rows(docs)
     groups = jaccard_join.similar_groups(rows.selectExpr("row_no AS doc_id", "row.text")).selectExpr(
         "doc_id AS row_no", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
@@ -50,9 +63,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the mix, with ``copies``, the times that each is taken."""
-    whole = docs.withColumn("row", F.struct("*"))
-    sizes = stored(source_mix.document_sizes(whole, ["row"]), "document-sizes")
-    return source_mix.mix_sources(sizes, keep=["row"]).where("taken > 0").selectExpr("row.*", "taken DIV size AS copies")
+    # The texts stay out of the mixing, which sorts its rows several times.
+    rows = numbered_rows(docs)
+    sizes = stored(source_mix.document_sizes(rows.select("row_no", "row.*"), ["row_no"]), "document-sizes")
+    taken = source_mix.mix_sources(sizes, keep=["row_no"]).where("taken > 0").selectExpr("row_no", "taken DIV size AS copies")
+    return rows.join(taken, "row_no").selectExpr("row.*", "copies")
 
 
 STAGES = [

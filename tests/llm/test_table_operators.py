@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedpulse.llm import chat_format, components, source_mix, url_filter, warc_archive
-from feedpulse.sources.sinks import fresh_target
+from feedpulse.sources.sinks import fresh_target, stored
 
 
 def test_snapshots_collapse(spark, monkeypatch):
@@ -70,6 +70,17 @@ def test_one_row_of_near_copies_stays(spark):
     assert sorted(kept, key=lambda r: r.text) == [(3, texts[0]), (None, texts[1]), (8, texts[2]), (8, texts[3])]
 
 
+def test_stages_store_no_second_copy_of_the_texts(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, name: kept.append(df.schema.simpleString()) or stored(df, name))
+    # Made-up documents: 4 to 7 have the texts of 0 to 3.
+    rows = [(i, "ab"[i % 2], " ".join(f"{i % 4}w{k}" for k in range(20))) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, table, "").collect()} == {0, 1, 2, 3}
+    assert {r.text for r in corpus_pipeline.mixed_sources(spark, table, "").collect()} == {r[2] for r in rows}
+    assert [columns for columns in kept if "text" in columns] == []
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://b.org/x", "<p>é</p>"), (2, None, None), (3, "http://www.b.org/x", "<p>é</p>"), (4, "no url", ""), (5, "http://a.org/\n", "5")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
