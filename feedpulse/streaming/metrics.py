@@ -38,15 +38,16 @@ def _window(time_col: str, seconds: int):
 _ID_BITS = 64
 
 
-def _newest_times(created: str, post_id: str) -> list[Column]:
+def _newest_times(created: str, id_hash: str) -> list[Column]:
     """Aggregates from which :func:`_gap_sql` takes the two newest positive times of a window.
 
     Spark has no aggregate for the second largest value.  But the ids of the
     two newest posts differ in some bit of their hash.  So the newest time is
     kept for either value of each bit: the smaller of the two is never above
-    the second newest time, and equals it where that bit differs.
+    the second newest time, and equals it where that bit differs.  Both
+    arguments are columns, so that a row is hashed once for all bits.
     """
-    return [F.expr(f"max(CASE WHEN {created} > 0 AND getbit(xxhash64({post_id}), {bit}) = {value} THEN {created} END) AS _t{bit}_{value}")
+    return [F.expr(f"max(CASE WHEN {created} > 0 AND getbit({id_hash}, {bit}) = {value} THEN {created} END) AS _t{bit}_{value}")
             for bit in range(_ID_BITS) for value in (0, 1)]
 
 
@@ -83,13 +84,13 @@ def top_value_rows_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
 def flag_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS,
                         time_col: str = "ingest_ts") -> DataFrame:
     """n_posts, the two shares, the time gap and the subscriber range per window."""
-    agg = posts.groupBy(_window(time_col, seconds).alias("window")).agg(
+    agg = posts.selectExpr("*", "xxhash64(id) AS _hash").groupBy(_window(time_col, seconds).alias("window")).agg(
         F.expr("count(1) AS n_posts"),
         F.expr("count_if(over_18) AS _n_adult"),
         F.expr("count_if(is_original_content) AS _n_original"),
         F.expr("max(subreddit_subscribers) AS _hi"),
         F.expr("min(subreddit_subscribers) AS _lo"),
-        *_newest_times("created_utc", "id"),
+        *_newest_times("created_utc", "_hash"),
     )
     return agg.selectExpr(
         "window.start AS window_start", "window.end AS window_end", "n_posts",
@@ -115,8 +116,9 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
                           keys: Sequence[str] = (), time_col: str = "ingest_ts") -> DataFrame:
     """Wide metrics per window of a (watermarked) post stream."""
     exploded = posts.select(
-        "*", F.posexplode_outer(tokenize("title")).alias("_pos", "_word"))
+        "*", F.xxhash64("id").alias("_hash"), F.posexplode_outer(tokenize("title")).alias("_pos", "_word"))
     per_post = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    exploded = exploded.withColumn("_created", F.when(per_post, F.col("created_utc")))
 
     def post_value(c: str):
         return F.when(per_post, F.col(c))
@@ -130,7 +132,7 @@ def window_metrics_stream(posts: DataFrame, seconds: int = DEFAULT_WINDOW_SECOND
         F.mode(F.col("_word"), True).alias("most_popular_word_in_title"),
         F.mode(post_value("author"), True).alias("most_frequent_author"),
         F.mode(post_value("domain"), True).alias("most_frequent_domain"),
-        *_newest_times("created_utc", "id"),
+        *_newest_times("_created", "_hash"),
     )
     n = F.col("n_posts").cast("double")
     return agg.select(

@@ -10,6 +10,7 @@ from feedpulse.operators.parse import classify
 from feedpulse.schema import MESSAGE_SCHEMA, POSTS_SCHEMA
 from feedpulse.streaming import jobs
 from feedpulse.streaming.first_copy import N_GROUPS, first_copies_stream, with_lateness
+from feedpulse.streaming.metrics import flag_metrics_stream, window_metrics_stream
 from tests.helpers import T0, hand_window_rows, listing, messages, ts
 
 NOW = {"availableNow": True}
@@ -171,3 +172,9 @@ def test_posts_behind_the_watermark_are_recovered(spark, workdir):
         jobs.append_missed_posts(firsts, out, recovered)
         assert [r.id for r in spark.read.parquet(recovered).collect()] == ["y"]
     assert sorted(jobs.read_recovered_posts(spark, out, recovered, firsts.schema).collect()) == sorted(firsts.collect())
+
+
+def test_metric_streams_hash_a_post_once(spark):
+    posts = spark.createDataFrame([], POSTS_SCHEMA)
+    for metrics in (flag_metrics_stream(posts), window_metrics_stream(posts)):
+        assert metrics._jdf.queryExecution().analyzed().toString().count("xxhash64(") == 1
