@@ -77,6 +77,17 @@ def test_first_copy_state_is_kept_by_group(spark, workdir):
     assert {r._key: r._payload for r in spark.read.parquet(out).collect()} == {str(k): str(k) for k in range(1100)}
 
 
+def test_state_has_the_partitions_asked_for(spark, workdir):
+    landed, out = os.path.join(workdir, "landed"), os.path.join(workdir, "counts")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first_posts(messages(spark, hand_window_rows())).select(*POSTS_SCHEMA.fieldNames()).write.parquet(landed)
+    query = jobs.start(jobs.post_counts_rows(jobs.read_posts_stream(spark, landed)), out, os.path.join(workdir, "ck"),
+                       trigger=NOW, state_partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
+
+
 def test_window_metric_stream_equals_batch(spark, workdir):
     rows = hand_window_rows()
     posts = first_posts(messages(spark, rows)).select(*POSTS_SCHEMA.fieldNames())
